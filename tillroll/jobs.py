@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.plans import audit, measures, quality
+from tillroll.plans.warehouse import Warehouse, refresh_report
+from tillroll.session import job_folder
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import current_raw_lines, read_table
 
@@ -87,3 +90,98 @@ def kpi_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat exploration view over the star fact."""
     return sales_models(spark, data_dir).sales_star
+
+
+# ------------------------------------------------------------------ measures
+
+
+def measures_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand totals of the ten base dashboard measures."""
+    return measures.measures_total(sales_models(spark, data_dir).fact_sales_star)
+
+
+def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twelve measures per calendar month."""
+    m = sales_models(spark, data_dir)
+    return measures.measures_by_month(m.fact_sales_star, m.dim_date)
+
+
+def measures_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures per invoice country and month with month-over-month change."""
+    m = sales_models(spark, data_dir)
+    return measures.measures_by_country_month(m.fact_sales_star, m.dim_invoice, m.dim_date)
+
+
+def measures_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base measures for products sold in 2022 (the default slice)."""
+    m = sales_models(spark, data_dir)
+    return measures.measures_sliced(m.fact_sales_star, m.dim_products, m.dim_invoice, m.dim_customers)
+
+
+def revenue_mom_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue per customer against the previous calendar month."""
+    m = sales_models(spark, data_dir)
+    return measures.revenue_mom_by_customer(m.fact_sales_star, m.dim_date)
+
+
+def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of invoices with a cancelled line, per invoice country."""
+    m = sales_models(spark, data_dir)
+    return measures.cancellation_rate_by_country(m.fact_sales_star, m.dim_invoice)
+
+
+# ------------------------------------------------------------------ warehouse and checks
+
+
+def refreshed_models(spark: SparkSession, data_dir: str, purpose: str = "warehouse", fresh: bool = True) -> SalesModels:
+    """Refresh every model into a warehouse under the shared folder; models then read the stored tables."""
+    models = sales_models(spark, data_dir)
+    Warehouse(spark, job_folder(spark, purpose, fresh=fresh)).refresh(models)
+    return models
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild all warehouse layers in dependency order and report each model's row count."""
+    models = sales_models(spark, data_dir)
+    rows = Warehouse(spark, job_folder(spark, "warehouse")).refresh(models)
+    return refresh_report(spark, rows)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the warehouse, then run its 23 declared data tests on the stored tables."""
+    models = refreshed_models(spark, data_dir, "quality")
+    return quality.quality_report(models.model)
+
+
+def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact key value without a dimension row, with its line count."""
+    return quality.orphan_key_detail(sales_models(spark, data_dir).model)
+
+
+def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repeated key value in the dimension and KPI tables."""
+    return quality.duplicate_key_detail(sales_models(spark, data_dir).model)
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw row count and total star-fact amount in one row."""
+    m = sales_models(spark, data_dir)
+    return quality.control_totals(m.raw_current, m.fact_sales_star)
+
+
+# ------------------------------------------------------------------ load audits
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of each business column over every landed row."""
+    return audit.raw_column_profile(landed_lines(spark, data_dir))
+
+
+def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current raw lines repeated with identical content."""
+    return audit.duplicate_line_report(sales_models(spark, data_dir).raw_current)
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook file: loads, latest-load rows, repeated writes and late lines."""
+    return audit.load_audit(landed_lines(spark, data_dir))
