@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import audit, measures, quality
+from tillroll.plans import analytics, audit, measures, quality
+from tillroll.plans.models import build_fact_sales_star, stage_lines
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import job_folder
 from tillroll.plans.models import SalesModels
@@ -185,3 +186,152 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook file: loads, latest-load rows, repeated writes and late lines."""
     return audit.load_audit(landed_lines(spark, data_dir))
+
+
+# ------------------------------------------------------------------ analytics
+
+
+def product_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description variant per stock code, normalised and classified."""
+    return analytics.product_description_variants(sales_models(spark, data_dir).stg_sales)
+
+
+def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice-level lines, products, units and net amount."""
+    return analytics.invoice_summary(sales_models(spark, data_dir).stg_sales)
+
+
+def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten best-selling products per invoice country."""
+    m = sales_models(spark, data_dir)
+    return analytics.top_products_by_country(m.fact_sales_star, m.dim_invoice)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pareto class of each product by revenue share."""
+    return analytics.product_abc_classes(sales_models(spark, data_dir).fact_sales_star)
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    m = sales_models(spark, data_dir)
+    return analytics.customer_rfm_scores(m.fact_sales_star, m.kpi_customer)
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohort retention."""
+    return analytics.customer_cohort_retention(sales_models(spark, data_dir).fact_sales_star)
+
+
+def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New and returning customers per month."""
+    return analytics.new_vs_returning_monthly(sales_models(spark, data_dir).fact_sales_star)
+
+
+def revenue_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with trailing 28-day revenue and orders."""
+    m = sales_models(spark, data_dir)
+    return analytics.revenue_rolling_28d(m.fact_sales_star, m.dim_date)
+
+
+def revenue_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue against the same month a year earlier."""
+    m = sales_models(spark, data_dir)
+    return analytics.revenue_yoy_by_month(m.fact_sales_star, m.dim_date)
+
+
+def sales_heatmap_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by weekday and hour."""
+    return analytics.sales_heatmap_dow_hour(sales_models(spark, data_dir).stg_sales)
+
+
+def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per day."""
+    return analytics.approx_distinct_customers_daily(sales_models(spark, data_dir).fact_sales_star)
+
+
+def approx_invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate invoice amount quantiles per invoice country."""
+    m = sales_models(spark, data_dir)
+    return analytics.approx_invoice_amount_quantiles(m.fact_sales_star, m.dim_invoice)
+
+
+def stratified_line_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-percent sample of star lines, the same fraction in every invoice country."""
+    m = sales_models(spark, data_dir)
+    lineage = ("source_file", "sheet_name", "row_no")
+    star = build_fact_sales_star(stage_lines(m.raw_current, keep=lineage), keep=lineage)
+    return analytics.stratified_line_sample(star, m.dim_invoice)
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each return line matched to the latest earlier purchase."""
+    return analytics.return_matching(sales_models(spark, data_dir).stg_sales)
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold, returned and return rate per product."""
+    return analytics.product_return_rates(sales_models(spark, data_dir).fact_sales_star)
+
+
+def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slowly changing history of product descriptions."""
+    return analytics.product_description_history(sales_models(spark, data_dir).stg_sales)
+
+
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price range and average price per product."""
+    return analytics.product_price_history(sales_models(spark, data_dir).fact_sales_star)
+
+
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid lines priced far from the product's median price."""
+    return analytics.price_outliers(sales_models(spark, data_dir).fact_sales_star)
+
+
+def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers recorded under more than one country."""
+    return analytics.customer_country_conflicts(sales_models(spark, data_dir).stg_sales)
+
+
+def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slowly changing history of customer countries."""
+    return analytics.customer_country_history(sales_models(spark, data_dir).stg_sales)
+
+
+def customer_interpurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical days between a customer's purchase days."""
+    return analytics.customer_interpurchase_gaps(sales_models(spark, data_dir).fact_sales_star)
+
+
+def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days far from the trailing four-week revenue baseline."""
+    return analytics.daily_revenue_anomalies(sales_models(spark, data_dir).kpi_daily)
+
+
+def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by customer decile."""
+    return analytics.customer_revenue_concentration(sales_models(spark, data_dir).kpi_customer)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly distribution of order sizes."""
+    return analytics.basket_size_distribution(sales_models(spark, data_dir).fact_sales_star)
+
+
+def country_kpis_fr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid-sales KPIs per country with French name, ISO code and EU flag."""
+    return analytics.country_kpis_fr(
+        sales_models(spark, data_dir).fact_sales_star, read_table(spark, data_dir, "country_names")
+    )
+
+
+def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly buyers, customers with any line and anonymous orders."""
+    m = sales_models(spark, data_dir)
+    return analytics.monthly_active_customers(m.fact_sales_star, m.fact_sales)
+
+
+def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last sale, months on sale and status per product."""
+    return analytics.product_lifecycle(sales_models(spark, data_dir).fact_sales_star)
