@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import analytics, audit, measures, quality
-from tillroll.plans.models import build_fact_sales_star, stage_lines
+from tillroll.plans import analytics, audit, exports, measures, quality
+from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines
+from tillroll.sources.csv_export import parse_export_lines
+from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import job_folder
 from tillroll.plans.models import SalesModels
@@ -335,3 +337,76 @@ def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sale, months on sale and status per product."""
     return analytics.product_lifecycle(sales_models(spark, data_dir).fact_sales_star)
+
+
+# ------------------------------------------------------------------ ingestion
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed raw lines of the accepted incoming workbooks."""
+    lines, _ = parse_workbooks(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
+    return lines
+
+
+def load_workbooks(spark: SparkSession, data_dir: str, target: str) -> tuple[int, DataFrame]:
+    """Parse incoming workbooks, replace the raw sales table at ``target`` and report rows loaded.
+
+    Rejected workbooks (with their reason) are written beside it under
+    ``<target>_rejected``.  Returns (rows loaded, stored rejections).
+    """
+    lines, rejected = parse_workbooks(
+        read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows")
+    )
+    lines.write.mode("overwrite").parquet(target)
+    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
+    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
+
+
+def workbook_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end: incoming workbooks -> raw table -> star fact -> daily KPI table.
+
+    Each stage is written to a fresh folder under the shared root and the
+    next stage reads the stored table.
+    """
+    wh = Warehouse(spark, job_folder(spark, "workbook_pipeline", fresh=True), register_catalog=False)
+    target = wh.table_path("raw", "sales")
+    load_workbooks(spark, data_dir, target)
+    raw = spark.read.parquet(target)
+    star = wh.materialize_table(build_fact_sales_star(stage_lines(raw)), "marts", "fact_sales_star")
+    return wh.materialize_table(build_kpi_daily(star), "reporting", "kpi_daily")
+
+
+def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows, _ = parse_export_lines(read_table(spark, data_dir, "export_text"))
+    return rows
+
+
+def export_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strictly typed rows of the accepted CSV export files."""
+    return export_rows(spark, data_dir)
+
+
+def load_exports(spark: SparkSession, data_dir: str, target: str) -> tuple[int, DataFrame]:
+    """Load the CSV exports into the staging_sales table at ``target``, replacing it.
+
+    Rejected files and their first bad line go to ``<target>_rejected``.
+    """
+    rows, rejected = parse_export_lines(read_table(spark, data_dir, "export_text"))
+    rows.write.mode("overwrite").parquet(target)
+    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
+    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
+
+
+def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice totals of the workbook lines against the CSV exports."""
+    return exports.reconcile_sources(sales_models(spark, data_dir).stg_sales, export_rows(spark, data_dir))
+
+
+def export_customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest name, city and countries per customer from the exports."""
+    return exports.export_customer_directory(export_rows(spark, data_dir))
+
+
+def export_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export flags checked against invoice prefix and quantity sign."""
+    return exports.export_flag_consistency(export_rows(spark, data_dir))
