@@ -16,6 +16,7 @@ from tillroll.sources.csv_export import parse_export_lines
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import job_folder
+from tillroll.streaming import landed_stream
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import current_raw_lines, read_table
 
@@ -410,3 +411,35 @@ def export_customer_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export flags checked against invoice prefix and quantity sign."""
     return exports.export_flag_consistency(export_rows(spark, data_dir))
+
+
+# ------------------------------------------------------------------ the landed-line stream (final results)
+
+
+def _stream_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_stream.accepted_lines(landed_stream.replay(landed_lines(spark, data_dir)))
+
+
+def late_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines that arrive after the stream watermark passed their invoice time."""
+    return landed_stream.late_lines(landed_stream.replay(landed_lines(spark, data_dir)))
+
+
+def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final daily orders, units and revenue of the landed-line stream."""
+    return landed_stream.daily_kpis(_stream_accepted(spark, data_dir))
+
+
+def streaming_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-invoice totals of the landed-line stream."""
+    return landed_stream.invoice_totals(_stream_accepted(spark, data_dir))
+
+
+def streaming_hourly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final hourly revenue per country of the landed-line stream."""
+    return landed_stream.hourly_country_revenue(_stream_accepted(spark, data_dir))
+
+
+def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's first valid purchase in stream arrival order."""
+    return landed_stream.first_purchases(_stream_accepted(spark, data_dir))

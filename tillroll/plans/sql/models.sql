@@ -100,4 +100,30 @@ kpi_customer AS (
 star_country AS (
   SELECT s.*, i.country AS invoice_country, strftime(s.sales_date, '%Y-%m') AS year_month
   FROM star s LEFT JOIN dim_invoice i ON s.invoice_no = i.invoice_no
+),
+stream_marks AS (
+  SELECT loaded_at,
+         max(bmax) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 7 DAY AS watermark
+  FROM (SELECT loaded_at, max(invoice_date) AS bmax FROM retail_lines GROUP BY loaded_at) b
+),
+stream_first AS (
+  SELECT DISTINCT ON (source_file, sheet_name, row_no) *
+  FROM retail_lines ORDER BY source_file, sheet_name, row_no, loaded_at
+),
+stream_classified AS (
+  SELECT f.*, m.watermark, coalesce(f.invoice_date < m.watermark, false) AS is_late
+  FROM stream_first f JOIN stream_marks m ON f.loaded_at = m.loaded_at
+),
+stream_stg AS (
+  SELECT trim(invoice_no, ' ') AS invoice_no, upper(trim(stock_code, ' ')) AS stock_code, customer_id,
+         nullif(trim(country, ' '), '') AS country, CAST(quantity AS INTEGER) AS quantity,
+         invoice_date AS invoice_ts, CAST(invoice_date AS DATE) AS invoice_day, loaded_at,
+         CAST(quantity AS DECIMAL(18,4)) * unit_price AS line_amount
+  FROM stream_classified
+  WHERE NOT is_late AND invoice_no IS NOT NULL AND stock_code IS NOT NULL
+),
+stream_valid AS (
+  SELECT * FROM stream_stg
+  WHERE customer_id IS NOT NULL AND invoice_ts IS NOT NULL AND quantity > 0
+    AND NOT coalesce(left(invoice_no, 1) = 'C', false)
 )
