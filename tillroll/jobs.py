@@ -9,6 +9,7 @@ shared checkpoint folder (see ``tillroll.session``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans import analytics, audit, exports, measures, quality
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines
@@ -16,7 +17,7 @@ from tillroll.sources.csv_export import parse_export_lines
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import job_folder
-from tillroll.streaming import landed_stream
+from tillroll.streaming import incremental, landed_stream
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import current_raw_lines, read_table
 
@@ -443,3 +444,37 @@ def streaming_hourly_country_revenue(spark: SparkSession, data_dir: str) -> Data
 def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first valid purchase in stream arrival order."""
     return landed_stream.first_purchases(_stream_accepted(spark, data_dir))
+
+
+# ------------------------------------------------------------------ incremental, restartable jobs
+
+
+def load_cutoffs(landed: DataFrame, fractions=(0.33, 0.66)) -> list:
+    """Load times splitting the loads into successive runs (approximate quantiles of loaded_at)."""
+    loads = landed.select("loaded_at").distinct()
+    row = loads.agg(F.percentile_approx("loaded_at", list(fractions), 1000).alias("q")).first()
+    return list(row["q"] or [])
+
+
+def raw_sales_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed loads into the current raw table run by run, then rerun once (a no-op)."""
+    landed = landed_lines(spark, data_dir)
+    merge = incremental.RawSalesMerge(spark, job_folder(spark, "raw_sales_merge", fresh=True))
+    for cutoff in [*load_cutoffs(landed), None, None]:
+        merge.run(landed, until=cutoff)
+    return merge.current()
+
+
+def kpi_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily KPI table current over successive runs, recomputing touched days only."""
+    landed = landed_lines(spark, data_dir)
+    job = incremental.IncrementalDailyKpis(spark, job_folder(spark, "kpi_daily_incremental", fresh=True))
+    for cutoff in [*load_cutoffs(landed), None, None]:
+        job.run(landed, until=cutoff)
+    return job.table()
+
+
+def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star fact partitioned by sales month; report lines and amount per month written."""
+    path = job_folder(spark, "fact_month_partitions", fresh=True)
+    return incremental.write_month_partitions(sales_models(spark, data_dir).fact_sales_star, path)
