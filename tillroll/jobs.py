@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, audit, exports, measures, quality
+from tillroll.plans import analytics, audit, baskets, exports, measures, predictive, quality
+from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines
 from tillroll.sources.csv_export import parse_export_lines
 from tillroll.sources.workbook import parse_workbooks
@@ -478,3 +479,69 @@ def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star fact partitioned by sales month; report lines and amount per month written."""
     path = job_folder(spark, "fact_month_partitions", fresh=True)
     return incremental.write_month_partitions(sales_models(spark, data_dir).fact_sales_star, path)
+
+
+# ------------------------------------------------------------------ baskets and heavy hitters
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = sales_models(spark, data_dir)
+    return baskets.baskets(m.fact_sales_star, m.dim_products)
+
+
+def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs bought together in at least 0.1% of baskets (and at least two)."""
+    return baskets.basket_pair_counts(_baskets(spark, data_dir))
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product sets in at least 1% of baskets."""
+    return baskets.frequent_itemsets(_baskets(spark, data_dir))
+
+
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between frequent product sets with confidence >= 0.3."""
+    return baskets.association_rules(_baskets(spark, data_dir))
+
+
+def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of products linked by frequent co-purchase."""
+    return baskets.product_affinity_groups(basket_pair_counts(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products on at least 0.5% of valid sales lines, counted in bounded memory."""
+    lines = sales_models(spark, data_dir).valid_sales.select("stock_code")
+    found = heavy_hitters(lines, "stock_code", report_share=0.005, exclude_below=0.004, accuracy=0.001)
+    return found.select(
+        F.col("item").alias("stock_code"), F.col("est").alias("est_lines"), (F.col("est") / F.col("total")).alias("share")
+    )
+
+
+# ------------------------------------------------------------------ predictive analytics
+
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of no valid purchase in the 90 days after the cutoff, per customer."""
+    return predictive.churn_scores(sales_models(spark, data_dir).fact_sales_star)
+
+
+def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments from k-means on recency, frequency and monetary value."""
+    m = sales_models(spark, data_dir)
+    return predictive.customer_segments(m.kpi_customer, m.fact_sales_star)
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per product for each of the next four weeks."""
+    return predictive.weekly_demand_forecast(sales_models(spark, data_dir).fact_sales_star)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted revenue per customer over the next twelve months."""
+    return predictive.lifetime_value(sales_models(spark, data_dir).fact_sales_star)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten recommended products per customer from purchase history."""
+    return predictive.product_recommendations(sales_models(spark, data_dir).fact_sales_star)
