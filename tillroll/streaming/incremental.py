@@ -149,6 +149,9 @@ class IncrementalDailyKpis:
     def _valid_days(raw_rows: DataFrame) -> DataFrame:
         return valid_sales(build_fact_sales_star(stage_lines(raw_rows))).select("sales_date").distinct()
 
+    def before_commit(self, run_id: str) -> None:
+        """Called after a run's outputs are written and before its commit; a no-op by default."""
+
     def _commits(self) -> DataFrame | None:
         return _read_optional(self.spark, self.commit_path, self.COMMIT_SCHEMA)
 
@@ -198,6 +201,7 @@ class IncrementalDailyKpis:
         )
         daily_path = f"{self.root}/daily/run={run_id}"
         merged.write.mode("overwrite").parquet(daily_path)
+        self.before_commit(run_id)
         commit = self.spark.range(1).select(
             F.lit(run_id).alias("run_id"), F.lit(daily_path).alias("daily_path"), F.current_timestamp().alias("committed_at")
         )

@@ -324,7 +324,8 @@ class LandedStream:
         return None if latest is None else self.spark.read.parquet(latest[0])
 
     def quarantined(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.quarantine)
+        """Late rows of every committed micro-batch (without the micro-batch folder column)."""
+        return self.spark.read.parquet(self.paths.quarantine).drop("batch")
 
     def accepted(self) -> DataFrame:
         return self.spark.read.schema(LANDED_SCHEMA).parquet(self.paths.accepted)
