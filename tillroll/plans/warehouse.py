@@ -43,6 +43,7 @@ MODELS = [
 SPECS = {m.name: m for m in MODELS}
 # Tables re-sorted after reading back, because a Parquet scan does not keep row order.
 SORTED_TABLES = {"dim_date": "date_day", "kpi_daily": "sales_date"}
+RAW_LAYER = "raw"
 
 
 class Warehouse:
@@ -97,10 +98,14 @@ class Warehouse:
         unknown = wanted - set(SPECS)
         if unknown:
             raise ValueError(f"unknown models: {sorted(unknown)}")
-        self.create_layers(SPECS[n].layer for n in wanted)
+        self.create_layers([*(SPECS[n].layer for n in wanted), RAW_LAYER])
         for spec in MODELS:
             if spec.name not in wanted:
                 models.replace(spec.name, self.stored(spec.name))
+        if "stg_sales" in wanted:
+            # Store the current raw lines once: the staging view and the five models that read
+            # it then scan this table instead of each repeating the latest-load de-duplication.
+            models.raw_current = self.materialize_table(models.raw_current, "raw", "sales_current")
         report = []
         for spec in MODELS:
             if spec.name not in wanted:

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Stages whose generated method would be too large for the JIT run without whole-stage
+    # codegen instead of as interpreted bytecode.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
