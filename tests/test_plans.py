@@ -41,8 +41,9 @@ def test_latest_description_is_an_aggregate_not_a_window(spark, folder):
 
 
 def test_star_view_needs_no_calendar_join(spark, folder):
-    optimized = _optimized(jobs.sales_star(spark, folder))
-    assert optimized.count("Join") == 2
+    joins = [line for line in _optimized(jobs.sales_star(spark, folder)).splitlines() if "Join" in line]
+    assert joins
+    assert not any("sales_date" in line or "date_day" in line for line in joins)
 
 
 def test_refresh_is_repeatable_and_partial(spark, folder, scratch):
