@@ -68,3 +68,45 @@ def rows_before(df: DataFrame, value: str, out: str, descending: bool = False) -
     cumulative = running_total(counts, [key], "_n", "_cum")
     table = cumulative.select(F.col(value).alias("_v"), (F.col("_cum") - F.col("_n")).alias(out))
     return df.join(table, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
+
+
+def rows_before_each(df: DataFrame, specs: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """``rows_before`` for several columns at once, with a single running total.
+
+    ``specs`` holds (value column, output column, descending).  The distinct
+    values of every column are stacked into one table, each in its own key
+    slot and tagged with its position, so one range-partitioned running total
+    orders them all.  Every column counts the same rows, so within column j
+    the running total is offset by exactly j times the row count.
+    """
+    total = df.agg(F.count(F.lit(1))).scalar()
+    slots = [f"_k{j}" for j in range(len(specs))]
+    types = [df.schema[value].dataType for value, _, _ in specs]
+    parts = []
+    for j, (value, _, _) in enumerate(specs):
+        counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            counts.select(
+                F.lit(j).alias("_metric"),
+                *[
+                    (F.col(value) if i == j else F.lit(None)).cast(types[i]).alias(slots[i])
+                    for i in range(len(specs))
+                ],
+                "_n",
+            )
+        )
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    order = [F.col("_metric")] + [
+        F.col(slot).desc_nulls_last() if descending else F.col(slot).asc_nulls_first()
+        for slot, (_, _, descending) in zip(slots, specs)
+    ]
+    cumulative = running_total(stacked, order, "_n", "_cum").select(
+        "_metric", *slots, (F.col("_cum") - F.col("_n") - F.col("_metric") * total).alias("_before")
+    )
+    out = df
+    for j, (value, name, _) in enumerate(specs):
+        table = cumulative.where(F.col("_metric") == j).select(F.col(slots[j]).alias("_v"), F.col("_before").alias(name))
+        out = out.join(table, F.col(value).eqNullSafe(F.col("_v")), "left").drop("_v")
+    return out

@@ -23,10 +23,11 @@ from tillroll.functions import (
     year_month,
 )
 from tillroll.operators.asof import asof_latest
-from tillroll.operators.ranking import rows_before, running_total
+from tillroll.operators.ranking import rows_before, rows_before_each, running_total
 from tillroll.operators.versioning import change_versions
 from tillroll.plans.measures import calendar_months, with_invoice_country
 from tillroll.plans.models import valid_sales
+from tillroll.session import ensure_checkpoint_dir
 
 
 def _lower_median(c: str) -> Column:
@@ -88,7 +89,10 @@ def top_products_by_country(star: DataFrame, dim_invoice: DataFrame, top: int =
 
 def product_abc_classes(star: DataFrame) -> DataFrame:
     """Pareto class of each product by cumulative share of positive valid-sales revenue."""
-    revenue = valid_sales(star).groupBy("stock_code").agg(F.sum("line_amount").alias("revenue"))
+    ensure_checkpoint_dir(star.sparkSession)
+    revenue = (
+        valid_sales(star).groupBy("stock_code").agg(F.sum("line_amount").alias("revenue")).checkpoint(eager=True)
+    )
     positive = revenue.where(F.col("revenue") > 0)
     total = positive.agg(F.sum("revenue")).scalar()
     ordered = running_total(positive, [F.col("revenue").desc(), F.col("stock_code")], "revenue", "_cum")
@@ -278,16 +282,20 @@ def return_matching(stg: DataFrame) -> DataFrame:
 def customer_rfm_scores(star: DataFrame, kpi_customer: DataFrame) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 per customer (ties share a score)."""
     as_of = star.agg(F.date_add(F.max("sales_date"), 1)).scalar()
-    n = kpi_customer.agg(F.count(F.lit(1))).scalar()
+    # The per-customer table is read by every rank count below: store it once in the shared
+    # checkpoint folder instead of recomputing the KPIs from the lines for each of them.
+    ensure_checkpoint_dir(star.sparkSession)
     base = kpi_customer.select(
         "customer_id",
         F.datediff(as_of, F.col("last_purchase_date")).cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
+    ).checkpoint(eager=True)
+    n = base.agg(F.count(F.lit(1))).scalar()
+    ranked = rows_before_each(
+        base,
+        [("frequency", "_f_before", False), ("monetary", "_m_before", False), ("recency_days", "_r_before", True)],
     )
-    ranked = rows_before(base, "frequency", "_f_before")
-    ranked = rows_before(ranked, "monetary", "_m_before")
-    ranked = rows_before(ranked, "recency_days", "_r_before", descending=True)
 
     def score(c: str) -> Column:
         return (F.lit(1) + F.floor(F.lit(5) * F.col(c) / n)).cast("int")
@@ -305,7 +313,8 @@ def customer_rfm_scores(star: DataFrame, kpi_customer: DataFrame) -> DataFrame:
 
 def customer_revenue_concentration(kpi_customer: DataFrame) -> DataFrame:
     """Revenue carried by each customer decile (decile 1 = largest accounts)."""
-    priced = kpi_customer.where(F.col("revenue").isNotNull()).select("customer_id", "revenue")
+    ensure_checkpoint_dir(kpi_customer.sparkSession)
+    priced = kpi_customer.where(F.col("revenue").isNotNull()).select("customer_id", "revenue").checkpoint(eager=True)
     n = priced.agg(F.count(F.lit(1))).scalar()
     total = priced.agg(F.sum("revenue")).scalar()
     ranked = rows_before(priced, "revenue", "_greater", descending=True)
