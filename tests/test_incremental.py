@@ -118,3 +118,20 @@ def test_stream_matches_replay_across_a_restart(spark, landed, scratch):
     assert_same_rows(second.accepted().select(*LANDED_COLUMNS).collect(), expected_accepted.collect())
     assert_same_rows(second.quarantined().collect(), landed_stream.late_lines(classified).collect())
     assert_same_rows(second.daily_table().collect(), landed_stream.daily_kpis(expected_accepted).collect())
+
+
+def test_country_history_merge_equals_rebuild(spark, landed):
+    from tillroll.plans.analytics import customer_country_history, merge_country_history
+    from tillroll.plans.models import stage_lines
+
+    cutoff = _cutoffs(landed)[1]
+    early_raw = current_raw_lines(landed.where(F.col("loaded_at") <= F.lit(cutoff)))
+    later_raw = current_raw_lines(landed)
+    reloaded = later_raw.where(F.col("loaded_at") > F.lit(cutoff)).select("source_file").distinct()
+    changed = stage_lines(later_raw.join(reloaded, "source_file", "left_semi")).unionByName(
+        stage_lines(early_raw.join(reloaded, "source_file", "left_semi"))
+    )
+    stored = customer_country_history(stage_lines(early_raw))
+    full = stage_lines(later_raw)
+    merged = merge_country_history(stored, full, changed)
+    assert_same_rows(merged.collect(), customer_country_history(full).collect())

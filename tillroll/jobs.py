@@ -250,6 +250,12 @@ def sales_heatmap_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.sales_heatmap_dow_hour(sales_models(spark, data_dir).stg_sales)
 
 
+def kpi_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid-sales KPIs per invoice country and month."""
+    m = sales_models(spark, data_dir)
+    return analytics.kpi_country_monthly(m.fact_sales_star, m.dim_invoice)
+
+
 def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct buying customers per day."""
     return analytics.approx_distinct_customers_daily(sales_models(spark, data_dir).fact_sales_star)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import (
     description_class,
+    money_ratio,
     is_c_prefixed,
     iso_weekday,
     month_start,
@@ -411,6 +412,22 @@ def customer_country_history(stg: DataFrame) -> DataFrame:
     )
 
 
+def merge_country_history(stored: DataFrame, stg: DataFrame, changed_lines: DataFrame) -> DataFrame:
+    """Bring a stored customer country history up to date after a load.
+
+    ``stg`` holds all staged lines after the load; ``changed_lines`` the
+    staged lines the load added or removed (a reload replaces its file's
+    earlier rows).  Only customers on a changed line are rebuilt, from all of
+    their lines, so a line arriving late -- before the customer's current
+    version -- still closes and opens the right versions.  Every other
+    customer keeps its stored rows untouched.
+    """
+    touched = changed_lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    rebuilt = customer_country_history(stg.join(touched, "customer_id", "left_semi"))
+    kept = stored.join(touched, "customer_id", "left_anti")
+    return kept.unionByName(rebuilt)
+
+
 def customer_interpurchase_gaps(star: DataFrame) -> DataFrame:
     """Typical number of days between a customer's purchase days.
 
@@ -566,6 +583,23 @@ def country_kpis_fr(star: DataFrame, country_names: DataFrame) -> DataFrame:
     )
 
 
+def kpi_country_monthly(star: DataFrame, dim_invoice: DataFrame) -> DataFrame:
+    """Valid-sales KPIs per invoice country and calendar month.
+
+    Orders, distinct customers, units, exact revenue and AOV (rounded half
+    up to 8 decimals) -- the daily KPI table at country x month grain, with
+    each line taking its invoice's country as the dashboard does.
+    """
+    lines = with_invoice_country(valid_sales(star), dim_invoice)
+    grouped = lines.groupBy("country", year_month(F.col("sales_date")).alias("year_month")).agg(
+        F.count_distinct("invoice_no").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.sum("line_amount").alias("revenue"),
+    )
+    return grouped.withColumn("aov", money_ratio(F.col("revenue"), F.col("orders")))
+
+
 def approx_distinct_customers_daily(star: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct buying customers per day (relative error ~``rsd``)."""
     return valid_sales(star).groupBy("sales_date").agg(
