@@ -17,7 +17,7 @@ from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_
 from tillroll.sources.csv_export import parse_export_lines
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
-from tillroll.session import job_folder
+from tillroll.session import ensure_checkpoint_dir, job_folder
 from tillroll.streaming import incremental, landed_stream
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import current_raw_lines, read_table
@@ -32,6 +32,20 @@ def sales_models(spark: SparkSession, data_dir: str) -> SalesModels:
     return SalesModels.from_landed(landed_lines(spark, data_dir))
 
 
+def staged_models(spark: SparkSession, data_dir: str) -> SalesModels:
+    """Models for a job that reads several of them: the staged lines are computed once.
+
+    The current-raw de-duplication shuffles the whole landed table; a job
+    reading the fact and two dimensions would otherwise repeat it per model.
+    The staged lines are checkpointed to the shared folder and every model
+    is derived from that copy.
+    """
+    ensure_checkpoint_dir(spark)
+    models = sales_models(spark, data_dir)
+    models.replace("stg_sales", models.stg_sales.checkpoint(eager=True))
+    return models
+
+
 # ------------------------------------------------------------------ raw layer
 
 
@@ -85,7 +99,7 @@ def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product KPIs over valid sales."""
-    return sales_models(spark, data_dir).kpi_product
+    return staged_models(spark, data_dir).kpi_product
 
 
 def kpi_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +109,7 @@ def kpi_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat exploration view over the star fact."""
-    return sales_models(spark, data_dir).sales_star
+    return staged_models(spark, data_dir).sales_star
 
 
 # ------------------------------------------------------------------ measures
@@ -108,31 +122,31 @@ def measures_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve measures per calendar month."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return measures.measures_by_month(m.fact_sales_star, m.dim_date)
 
 
 def measures_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures per invoice country and month with month-over-month change."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return measures.measures_by_country_month(m.fact_sales_star, m.dim_invoice, m.dim_date)
 
 
 def measures_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base measures for products sold in 2022 (the default slice)."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return measures.measures_sliced(m.fact_sales_star, m.dim_products, m.dim_invoice, m.dim_customers)
 
 
 def revenue_mom_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per customer against the previous calendar month."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return measures.revenue_mom_by_customer(m.fact_sales_star, m.dim_date)
 
 
 def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of invoices with a cancelled line, per invoice country."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return measures.cancellation_rate_by_country(m.fact_sales_star, m.dim_invoice)
 
 
@@ -161,12 +175,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact key value without a dimension row, with its line count."""
-    return quality.orphan_key_detail(sales_models(spark, data_dir).model)
+    return quality.orphan_key_detail(staged_models(spark, data_dir).model)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated key value in the dimension and KPI tables."""
-    return quality.duplicate_key_detail(sales_models(spark, data_dir).model)
+    return quality.duplicate_key_detail(staged_models(spark, data_dir).model)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,18 +222,18 @@ def invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten best-selling products per invoice country."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.top_products_by_country(m.fact_sales_star, m.dim_invoice)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto class of each product by revenue share."""
-    return analytics.product_abc_classes(sales_models(spark, data_dir).fact_sales_star)
+    return analytics.product_abc_classes(staged_models(spark, data_dir).fact_sales_star)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores per customer."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.customer_rfm_scores(m.fact_sales_star, m.kpi_customer)
 
 
@@ -235,13 +249,13 @@ def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rolling_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue with trailing 28-day revenue and orders."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.revenue_rolling_28d(m.fact_sales_star, m.dim_date)
 
 
 def revenue_yoy_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue against the same month a year earlier."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.revenue_yoy_by_month(m.fact_sales_star, m.dim_date)
 
 
@@ -252,7 +266,7 @@ def sales_heatmap_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_country_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid-sales KPIs per invoice country and month."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.kpi_country_monthly(m.fact_sales_star, m.dim_invoice)
 
 
@@ -263,7 +277,7 @@ def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_invoice_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate invoice amount quantiles per invoice country."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.approx_invoice_amount_quantiles(m.fact_sales_star, m.dim_invoice)
 
 
@@ -339,13 +353,13 @@ def country_kpis_fr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly buyers, customers with any line and anonymous orders."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return analytics.monthly_active_customers(m.fact_sales_star, m.fact_sales)
 
 
 def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sale, months on sale and status per product."""
-    return analytics.product_lifecycle(sales_models(spark, data_dir).fact_sales_star)
+    return analytics.product_lifecycle(staged_models(spark, data_dir).fact_sales_star)
 
 
 # ------------------------------------------------------------------ ingestion
@@ -491,7 +505,7 @@ def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return baskets.baskets(m.fact_sales_star, m.dim_products)
 
 
@@ -529,25 +543,25 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of no valid purchase in the 90 days after the cutoff, per customer."""
-    return predictive.churn_scores(sales_models(spark, data_dir).fact_sales_star)
+    return predictive.churn_scores(staged_models(spark, data_dir).fact_sales_star)
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments from k-means on recency, frequency and monetary value."""
-    m = sales_models(spark, data_dir)
+    m = staged_models(spark, data_dir)
     return predictive.customer_segments(m.kpi_customer, m.fact_sales_star)
 
 
 def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per product for each of the next four weeks."""
-    return predictive.weekly_demand_forecast(sales_models(spark, data_dir).fact_sales_star)
+    return predictive.weekly_demand_forecast(staged_models(spark, data_dir).fact_sales_star)
 
 
 def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted revenue per customer over the next twelve months."""
-    return predictive.lifetime_value(sales_models(spark, data_dir).fact_sales_star)
+    return predictive.lifetime_value(staged_models(spark, data_dir).fact_sales_star)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommended products per customer from purchase history."""
-    return predictive.product_recommendations(sales_models(spark, data_dir).fact_sales_star)
+    return predictive.product_recommendations(staged_models(spark, data_dir).fact_sales_star)

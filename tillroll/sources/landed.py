@@ -47,7 +47,12 @@ def current_raw_lines(landed: DataFrame) -> DataFrame:
     one row; equal lines at different row numbers all stay.  The semi join
     against the per-file latest load is tiny on its build side, so adaptive
     execution turns it into a broadcast at run time once it has measured it.
+
+    Rows of one load that share (source_file, sheet_name, row_no) are
+    byte-identical copies, so a whole-row ``distinct`` keeps exactly one per
+    row key; it runs as a hash aggregate on the row, where a de-duplication
+    by key alone would need a sort-based aggregate to carry the text columns.
     """
     latest = latest_loads(landed)
     kept = landed.join(latest, ["source_file", "loaded_at"], "left_semi")
-    return kept.dropDuplicates(ROW_KEY).select(*LANDED_COLUMNS)
+    return kept.select(*LANDED_COLUMNS).distinct()
