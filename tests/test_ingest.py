@@ -158,3 +158,24 @@ def test_workbook_alignment_typing_and_rejection(spark):
     assert third["country"] is None and third["Note"] == "gift"
     assert third["invoice_date"] == dt.datetime(2021, 2, 3, 0, 0, 0)
     assert got[("d.xlsx", "Year sheet", 2)]["country"] is None
+
+
+def test_export_files_round_trip(spark, scratch):
+    import os
+
+    from tillroll.sources.csv_export import read_export_files
+
+    folder = data_dir("sf0.001")
+    text = spark.read.parquet(f"{folder}/export_text.parquet")
+    by_file = {}
+    for r in text.collect():
+        by_file.setdefault(r["file_name"], []).append((r["line_no"], r["line"]))
+    for name, lines in by_file.items():
+        with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(line for _, line in sorted(lines)) + "\n")
+    read_back = read_export_files(spark, scratch)
+    assert sorted(map(tuple, read_back.collect())) == sorted(map(tuple, text.collect()))
+    rows, rejected = parse_export_lines(read_back)
+    expected_rows, expected_rejected = parse_export_lines(text)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, expected_rows.collect()))
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected_rejected.collect()))

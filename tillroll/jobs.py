@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.plans import analytics, audit, baskets, exports, measures, predictive, quality
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines
-from tillroll.sources.csv_export import parse_export_lines
+from tillroll.sources.csv_export import parse_export_lines, read_export_files
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import ensure_checkpoint_dir, job_folder
@@ -420,6 +420,19 @@ def load_exports(spark: SparkSession, data_dir: str, target: str) -> tuple[int,
     return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
 
 
+def load_export_files(spark: SparkSession, paths: str | list[str], target: str) -> tuple[int, DataFrame]:
+    """Strictly load CSV export files from storage into the staging_sales table at ``target``.
+
+    Files are read whole to keep exact line numbers, then parsed like
+    ``export_text`` rows; rejected files and their first bad line go to
+    ``<target>_rejected``.
+    """
+    rows, rejected = parse_export_lines(read_export_files(spark, paths))
+    rows.write.mode("overwrite").parquet(target)
+    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
+    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice totals of the workbook lines against the CSV exports."""
     return exports.reconcile_sources(sales_models(spark, data_dir).stg_sales, export_rows(spark, data_dir))
