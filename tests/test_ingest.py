@@ -179,3 +179,73 @@ def test_export_files_round_trip(spark, scratch):
     expected_rows, expected_rejected = parse_export_lines(text)
     assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, expected_rows.collect()))
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, expected_rejected.collect()))
+
+
+def _write_xlsx(path, sheets):
+    """A minimal workbook file: shared strings for text, numbers stored as numbers."""
+    import zipfile
+
+    shared, index = [], {}
+
+    def cell(ref, value):
+        if value is None:
+            return ""
+        if isinstance(value, (int, float)):
+            return f'<c r="{ref}"><v>{value}</v></c>'
+        if value not in index:
+            index[value] = len(shared)
+            shared.append(value)
+        return f'<c r="{ref}" t="s"><v>{index[value]}</v></c>'
+
+    ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel_ns = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(path, "w") as book:
+        sheet_tags, rels = [], []
+        for i, (name, rows) in enumerate(sheets.items(), start=1):
+            body = "".join(
+                f'<row r="{r}">' + "".join(cell(f"{chr(65 + c)}{r}", v) for c, v in enumerate(values)) + "</row>"
+                for r, values in enumerate(rows, start=1)
+            )
+            book.writestr(f"xl/worksheets/sheet{i}.xml", f"<worksheet {ns}><sheetData>{body}</sheetData></worksheet>")
+            sheet_tags.append(f'<sheet name="{name}" sheetId="{i}" r:id="rId{i}"/>')
+            rels.append(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml" Type="worksheet"/>')
+        book.writestr("xl/workbook.xml", f"<workbook {ns} {rel_ns}><sheets>{''.join(sheet_tags)}</sheets></workbook>")
+        book.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            + "".join(rels)
+            + "</Relationships>",
+        )
+        strings = "".join(f"<si><t>{s}</t></si>" for s in shared)
+        book.writestr("xl/sharedStrings.xml", f"<sst {ns}>{strings}</sst>")
+
+
+def test_xlsx_files_decode_into_typed_lines(spark, scratch):
+    import os
+
+    from tillroll.sources.xlsx import read_workbook_files
+
+    # Invented workbook contents.
+    _write_xlsx(
+        os.path.join(scratch, "week1.xlsx"),
+        {
+            "Year sheet": [
+                FULL_HEADERS,
+                ["1001", "A1", "Mug", 6, 44229.5, 2.5, 13085, "UK"],
+                ["C1002", "B2", None, -1, "2021-02-03 10:00:00", 1, None, "France"],
+            ],
+            "Year sheet (2)": [FULL_HEADERS[:2] + ["Quantity"], ["1003", "A1", 1.5]],
+        },
+    )
+    _write_xlsx(os.path.join(scratch, "week2.xlsx"), {"Year sheet": [FULL_HEADERS, ["2001", "Z9", "Cup", 2, 44230, 1, 1, "UK"]]})
+    headers, rows = read_workbook_files(spark, scratch)
+    assert headers.count() == 3
+    lines, rejected = parse_workbooks(headers, rows)
+    assert {r["source_file"]: r["reason"] for r in rejected.collect()} == {"week1.xlsx": "fractional quantity"}
+    got = lines.collect()
+    assert len(got) == 1
+    only = got[0]
+    assert (only["source_file"], only["row_no"], only["invoice_no"], only["quantity"]) == ("week2.xlsx", 2, "2001", 2)
+    assert only["invoice_date"] == dt.datetime(2021, 2, 3, 0, 0, 0)
+    decoded = {(r["source_file"], r["sheet_name"], r["row_no"]): list(r["cells"]) for r in rows.collect()}
+    assert decoded[("week1.xlsx", "Year sheet", 3)] == ["C1002", "B2", None, "-1", "2021-02-03 10:00:00", "1", None, "France"]
