@@ -1,0 +1 @@
+"""Warehouse models, KPIs, measures, quality checks, audits and sales analytics as DataFrame functions."""

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_start, safe_ratio, year_month
+from tillroll.functions import safe_ratio, year_month
 
 BASE_MEASURES = [
     "revenue",
@@ -225,6 +225,5 @@ __all__ = [
     "measures_sliced",
     "measures_total",
     "month_over_month",
-    "month_start",
     "revenue_mom_by_customer",
 ]

@@ -1,0 +1 @@
+"""The landed-line stream and the restartable incremental jobs."""
