@@ -58,3 +58,15 @@ def test_refresh_is_repeatable_and_partial(spark, folder, scratch):
     assert spark.table("reporting.kpi_daily").count() == dict((r[0], r[3]) for r in first)["kpi_daily"]
     with pytest.raises(ValueError):
         warehouse.refresh(jobs.sales_models(spark, folder), only=["no_such_model"])
+
+
+def test_current_raw_deduplication_is_hash_based(spark, folder):
+    plan = _plan(jobs.raw_sales_current(spark, folder))
+    assert "SortAggregate" not in plan
+    assert "HashAggregate" in plan
+
+
+def test_multi_model_jobs_scan_the_landed_table_once(spark, folder):
+    df = jobs.measures_by_country_month(spark, folder)
+    landed_scans = [line for line in _plan(df).splitlines() if "Scan" in line and "retail_lines" in line]
+    assert not landed_scans
