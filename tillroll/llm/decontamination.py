@@ -29,7 +29,7 @@ class Matching:
     """What counts as a leak."""
 
     #: Edits allowed for each hundred characters of an item.
-    edits_per_100: int = 6
+    edits_per_100: int = 8
     #: Shorter items are phrases that ordinary texts hold too; they aren't looked for.
     least_chars: int = 30
     #: Benchmark characters in one block.

@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -37,11 +39,23 @@ REMEMBERED = 1_200_000
 SHARDS = "first_id long, path string, n_docs long, n_ids long, bytes_per_id int"
 
 
+#: A word with closing punctuation, which the tokenizer always takes apart there.
+_CLOSED = re.compile(rb"(.*[A-Za-z0-9])([.,;:!?|*$%&#)]+)", re.DOTALL)
+
+
+def _byte_letters() -> dict[int, int]:
+    """How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: 0x100 + k for k, b in enumerate(hidden)}
+
+
 class WordEncoder:
-    """Ids of texts by a tokenizer whose tokens never cross white space.
+    """Ids of texts by a lower-casing tokenizer whose tokens never cross white space.
 
-    Each distinct word goes through the tokenizer once and is remembered.  Strings of
-    special tokens in a text are ordinary text.
+    Each distinct word is encoded once and remembered.  A word of lower-case Latin letters
+    is one piece, so it goes straight to the tokenizer's merge model; others take all its
+    steps.  Strings of special tokens in a text are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -51,19 +65,39 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._merge = self.tokenizer.model.tokenize
+        self._letters = _byte_letters()
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes of the encoder's integer type."""
-        known, words = self._known, [text.encode().split() for text in texts]
+    def _word(self, word: bytes) -> bytes:
+        """The ids of a word as bytes; what is found is remembered."""
+        ids = self._known.get(word)
+        if ids is not None:
+            return ids
+        if closed := _CLOSED.fullmatch(word):
+            ids = self._word(closed[1]) + self._word(closed[2])
+        elif (low := word.lower()) != word:
+            ids = self._word(low)
+        else:
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0180" and text.lower() == text and is_normalized("NFC", text):
+                found = [token.id for token in self._merge(text if text.isascii() else word.decode("latin-1").translate(self._letters))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, self.dtype).tobytes()
+        if len(word) <= 64:
+            self._known[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as bytes of the encoder's integer type."""
+        known, words = self._known, text.encode().split()
         if len(known) > REMEMBERED:
             known.clear()
-        new = list({word for each in words for word in each if word not in known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join([known[word] for word in each]) for each in words]
+        try:
+            return b"".join([known[word] for word in words])
+        except KeyError:
+            return b"".join(map(self._word, words))
 
 
 @lru_cache(maxsize=1)
@@ -95,15 +129,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
         path = f"{root}/{uuid.uuid4().hex}"
         doc_ids, sizes, out = [], [], None
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                if out is None:
-                    store.create_dir(root, recursive=True)
-                    out = store.open_output_stream(f"{path}.ids")
-                for ids in encoder.encode([text or "" for text in part.column(1).to_pylist()]):
-                    out.write(ids + end)
-                    sizes.append(len(ids) // encoder.dtype.itemsize + 1)
-                doc_ids.append(part.column(0).to_numpy(zero_copy_only=False).astype("<i8"))
+            if out is None and len(batch):
+                store.create_dir(root, recursive=True)
+                out = store.open_output_stream(f"{path}.ids")
+            for text in batch.column(1):
+                ids = encoder.encode(text.as_py() or "") + end
+                out.write(ids)
+                sizes.append(len(ids) // encoder.dtype.itemsize)
+            doc_ids.append(batch.column(0).to_numpy(zero_copy_only=False).astype("<i8"))
         if out is None:
             return
         out.close()
