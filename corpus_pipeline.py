@@ -6,12 +6,10 @@ Parquet between stages so that a lost executor never repeats earlier ones.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, queries
-from tillroll.session import shared_root
+from tillroll.session import job_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder, and return what the last one made."""
-    folder = f"{shared_root(spark)}/corpus-{uuid.uuid4().hex[:12]}"
+    folder = job_folder(spark, "corpus", fresh=True)
     docs = queries.read(spark, data_dir, "documents")
     for k, (_, stage) in enumerate(STAGES):
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{k}")

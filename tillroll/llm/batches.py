@@ -42,3 +42,17 @@ def map_texts(docs: DataFrame, row_of: Callable[[], Callable[[str], tuple]], col
 def _texts(column: pa.Array) -> Iterator[str | None]:
     """Texts one at a time, so that a batch is not held twice."""
     return (value.as_py() for value in column)
+
+
+def map_rows(rows: DataFrame, row_of: Callable[..., tuple], columns: str) -> DataFrame:
+    """One output row for each input row, made from all its values."""
+    schema = schema_of(columns)
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [row_of(*(value.as_py() for value in row)) for row in zip(*batch.columns)]
+            if made:
+                yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*made), arrow)], schema=arrow)
+
+    return rows.mapInArrow(run, schema)

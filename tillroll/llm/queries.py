@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repetition, token_counts, token_files
-from tillroll.session import shared_root
+from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repeated_passages, repetition, token_counts, token_files
+from tillroll.session import job_folder
 
 #: The id that closes each document in token files.
 END_ID = 2
@@ -70,7 +70,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token-id files of all documents, written to shared storage and read back."""
-    folder = token_files.new_folder(spark, shared_root(spark))
+    folder = job_folder(spark, "token-files", fresh=True)
     shards = token_files.write_token_files(read(spark, data_dir, "documents"), vocabulary("word_bpe_49k.json"), folder, END_ID)
     return token_files.read_token_files(shards, folder)
 
@@ -78,3 +78,13 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, by the best segmentation into scored pieces."""
     return token_counts.token_counts(read(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without 100-byte strings that stand earlier in the corpus."""
+    return repeated_bytes.remove_repeated_bytes(read(spark, data_dir, "documents"), job_folder(spark, "repeated-bytes", fresh=True))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without 20-word passages that stand earlier in the corpus."""
+    return repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"), job_folder(spark, "repeated-passages", fresh=True))

@@ -48,12 +48,12 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_powers = _Powers()
+powers = _Powers().upto
 
 
 def prefix_sums(data: np.ndarray) -> np.ndarray:
     """Running polynomial sums of bytes; ``span_hashes`` turns two of them into a hash."""
-    up, _ = _powers.upto(len(data))
+    up, _ = powers(len(data))
     out = np.zeros(len(data) + 1, np.uint64)
     with np.errstate(over="ignore"):
         np.cumsum(_SYMBOLS[data] * up, out=out[1:])
@@ -62,7 +62,7 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte span, equal for equal bytes wherever they lie."""
-    _, down = _powers.upto(len(sums))
+    _, down = powers(len(sums))
     with np.errstate(over="ignore"):
         return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
