@@ -18,25 +18,22 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import map_rows
 from tillroll.llm.repeats import find_anchors, removed_mask, texts_with_repeats
-from tillroll.llm.words import mix
 
-#: Bytes by which two suffixes must agree to be compared.
-LEADING = 32
-_CODES = mix(np.arange(256, dtype=np.uint64))
+#: Bytes by which two suffixes must agree to be compared, at first and where that leaves doubt.
+LEADING, LONGER = 32, 84
+#: Share of the texts from which splitters are taken; it only affects how even the partitions are.
+SAMPLED = 0.01
 
 
-def _codes(data: bytes) -> np.ndarray:
-    return _CODES[np.frombuffer(data, np.uint8)]
+def _bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8)
 
 
-def _leading_bytes(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The first seven bytes of the suffixes at some places, as numbers in byte order."""
-    data = np.searchsorted(_SORTED_CODES, values[places[:, None] + np.arange(7)])
-    return (_BYTE_OF[data].astype(np.int64) << np.arange(48, -1, -8)).sum(axis=1)
-
-
-_BYTE_OF = np.argsort(_CODES)
-_SORTED_CODES = _CODES[_BYTE_OF]
+def _splitters(texts: DataFrame, length: int, n: int) -> np.ndarray:
+    """Leading bytes that cut a sample of the suffixes into ``n`` equal parts."""
+    cuts = [k / n for k in range(1, n)]
+    sample = find_anchors(texts.sample(SAMPLED, 7), _bytes, length, LEADING, 1, np.empty(0, np.int32))
+    return np.unique(np.array(sample.approxQuantile("lead", cuts, 0.2 / n) if cuts else [], np.int32))
 
 
 def remove_repeated_bytes(docs: DataFrame, folder: str, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,15 +45,16 @@ def remove_repeated_bytes(docs: DataFrame, folder: str, length: int = 100, id_co
     gets a row.  Rows without an id are compared with nothing.  ``folder`` is a new shared folder.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    suffixes = find_anchors(texts, _codes, length, LEADING, _leading_bytes)
-    ordered = suffixes.repartitionByRange("lead", "key").sortWithinPartitions("lead", "key", "span", "doc_id", "start")
-    found = texts_with_repeats(texts, ordered, _codes, length, folder)
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    suffixes = find_anchors(texts, _bytes, length, LEADING, n, _splitters(texts, length, n))
+    ordered = suffixes.repartitionById(n, F.col("part")).sortWithinPartitions("lead", "key", "span", "doc_id", "start")
+    found = texts_with_repeats(texts, ordered, _bytes, length, (LONGER,), folder)
 
-    def row(doc_id, text, starts, stops) -> tuple:
+    def row(doc_id, text, starts, sizes) -> tuple:
         data = (text or "").encode()
         if not starts:
             return doc_id, len(data), 0, 0, hashlib.sha256(data).hexdigest()
-        gone = removed_mask(starts, stops, len(data))
+        gone = removed_mask(starts, sizes, len(data))
         n_spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         return doc_id, len(data), len(data) - len(kept), n_spans, hashlib.sha256(kept).hexdigest()

@@ -31,11 +31,11 @@ def remove_repeated_passages(docs: DataFrame, folder: str, length: int = 20, id_
     row.  Rows without an id are compared with nothing.  ``folder`` is a new shared folder.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = texts_with_repeats(texts, by_key(find_anchors(texts, word_hashes, length, BLOCK)), word_hashes, length, folder)
+    found = texts_with_repeats(texts, by_key(find_anchors(texts, word_hashes, length, BLOCK)), word_hashes, length, (), folder)
 
-    def row(doc_id, text, starts, stops) -> tuple:
+    def row(doc_id, text, starts, sizes) -> tuple:
         words = (text or "").encode().split()
-        gone = removed_mask(starts, stops, len(words))
+        gone = removed_mask(starts, sizes, len(words))
         kept = [word for word, out in zip(words, gone.tolist()) if not out] if starts else words
         return doc_id, len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()
 

@@ -26,7 +26,8 @@ def mix(values: np.ndarray) -> np.ndarray:
         return v ^ (v >> np.uint64(31))
 
 
-_SYMBOLS = mix(np.arange(256, dtype=np.uint64))
+#: What each byte counts in a hash.
+BYTE_CODES = mix(np.arange(256, dtype=np.uint64))
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -56,7 +57,7 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
     up, _ = powers(len(data))
     out = np.zeros(len(data) + 1, np.uint64)
     with np.errstate(over="ignore"):
-        np.cumsum(_SYMBOLS[data] * up, out=out[1:])
+        np.cumsum(BYTE_CODES[data] * up, out=out[1:])
     return out
 
 
