@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, queries
+from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, queries, similar_documents
 from tillroll.session import job_folder
 
 
@@ -17,6 +17,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return quality_model.keep_good(docs, queries.quality_weights(spark, data_dir), queries.GOOD)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
+    return similar_documents.keep_one_of_each(docs, job_folder(spark, "near-duplicates", fresh=True))
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     return decontamination.drop_leaked(docs, queries.read(spark, data_dir, "benchmark"))
@@ -34,6 +39,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 STAGES = [
     ("quality classifier", keep_good_quality),
+    ("n-gram Jaccard join", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_leaks),
     ("personal data", redact_personal_data),
     ("byte-level BPE", encode_texts),

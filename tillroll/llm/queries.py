@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repeated_passages, repetition, token_counts, token_files
+from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repeated_passages, repetition, similar_documents, token_counts, token_files
 from tillroll.session import job_folder
 
 #: The id that closes each document in token files.
@@ -80,6 +80,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(read(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
 
 
+def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return similar_documents.near_duplicates(read(spark, data_dir, "documents"), job_folder(spark, "near-duplicates", fresh=True))
+
+
 def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without 100-byte strings that stand earlier in the corpus."""
     return repeated_bytes.remove_repeated_bytes(read(spark, data_dir, "documents"), job_folder(spark, "repeated-bytes", fresh=True))
