@@ -35,9 +35,10 @@ SIMILAR = 80
 FREQUENT, LEAST_COUNT = 100_000, 8
 #: Sets below this size index frequent shingles one by one, too.
 SMALL = 16
-BITS = 1024
+#: Bits of a set's parity bitmap, and of the filter that finds the few texts whose sets are compared.
+BITS, FILTER_BITS = 1024, 1 << 23
 
-PROFILE = "doc_id long, node long, n int, shingle long, count long"
+PROFILE = "doc_id long, node long, n int, bits binary, shingle long, count long"
 ENTRIES = "entry long, rank int, node long, n int"
 SHARED = "entry long, node long, n int, pivot long, pivot_n int"
 
@@ -54,6 +55,26 @@ def node_of(tokens: np.ndarray) -> int:
         return int(mix(np.array([mix(tokens).sum() + np.uint64(len(tokens))], np.uint64)).view(np.int64)[0])
 
 
+def parity_bits(tokens: np.ndarray) -> bytes:
+    """For each residue of the hashes, whether an odd number of tokens has it."""
+    odd = np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def may_link(n: np.ndarray, bits: np.ndarray, other_n: np.ndarray, other_bits: np.ndarray) -> np.ndarray:
+    """False where size or bitmaps rule a link out: sets differ in at least as many tokens as their bitmaps in bits."""
+    differ = np.bitwise_count(bits ^ other_bits).sum(axis=-1, dtype=np.int64)
+    fits = 100 * np.minimum(n, other_n).astype(np.int64) >= SIMILAR * np.maximum(n, other_n)
+    return fits & (differ * (100 + SIMILAR) <= (n.astype(np.int64) + other_n) * (100 - SIMILAR))
+
+
+def _is_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Mask of the tokens that stand in a sorted array."""
+    if not len(frequent):
+        return np.zeros(len(tokens), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
+
+
 def _classes(n: int) -> int:
     """Classes of frequent shingles for sets of about this size: about three prefix tokens fall into each."""
     return max(1, n // 10)
@@ -64,7 +85,7 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     n = len(tokens)
     need = n - -(-n * SIMILAR // 100) + 1
     order = mix(tokens)
-    often = np.isin(tokens, frequent, assume_unique=True) if len(frequent) else np.zeros(n, bool)
+    often = _is_frequent(tokens, frequent)
     rare = np.sort(order[~often])[:need]
     if len(rare) == need:
         return rare
@@ -92,21 +113,22 @@ def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _profile(texts: DataFrame) -> DataFrame:
     """Each document's node and set size, and how often shingles stand in different sets of a batch."""
-    types = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("shingle", pa.int64()), ("count", pa.int64())])
+    types = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("n", pa.int32()), ("bits", pa.binary()), ("shingle", pa.int64()), ("count", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, sets = [], [], {}
+            nodes, sizes, bits, sets = [], [], [], {}
             for text in batch.column(1):
                 tokens = shingles(text.as_py())
                 nodes.append(node_of(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
+                bits.append(parity_bits(tokens))
                 sets[nodes[-1]] = tokens
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), *(pa.nulls(len(batch), pa.int64()) for _ in range(2))], schema=types)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(bits, pa.binary()), *(pa.nulls(len(batch), pa.int64()) for _ in range(2))], schema=types)
             found = np.concatenate(list(sets.values())) if sets else np.empty(0, np.uint64)
             found, count = np.unique(found[repeated(found)], return_counts=True)
             found, count = found[count >= LEAST_COUNT].view(np.int64), count[count >= LEAST_COUNT]
-            yield pa.RecordBatch.from_arrays([pa.nulls(len(found), t) for t in (pa.int64(), pa.int64(), pa.int32())] + [pa.array(found), pa.array(count, pa.int64())], schema=types)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(found), t) for t in types.types[:4]] + [pa.array(found), pa.array(count, pa.int64())], schema=types)
 
     return texts.mapInArrow(run, PROFILE)
 
@@ -125,7 +147,7 @@ def _entries(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                     continue
                 seen.add(node)
                 entries = index_entries(tokens, shared.value)
-                often = np.isin(tokens, shared.value, assume_unique=True).sum() if len(shared.value) else 0
+                often = int(_is_frequent(tokens, shared.value).sum())
                 rows.append((entries.view(np.int64), *(np.full(len(entries), v, t) for v, t in ((-1000 * often // len(tokens), np.int32), (node, np.int64), (len(tokens), np.int32)))))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)], schema=types)
@@ -155,40 +177,62 @@ def _shared(entries: DataFrame) -> DataFrame:
     return entries.repartition("entry").sortWithinPartitions("entry", "rank", "node").mapInArrow(run, SHARED)
 
 
-def _sets(texts: DataFrame) -> DataFrame:
-    """Set, size and parity bitmap of each text."""
-    types = pa.schema([("node", pa.int64()), ("n", pa.int32()), ("bits", pa.binary()), ("tokens", pa.binary())])
+def _sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``node`` and its set for the texts of the chosen ids.
+
+    Sets are made where the texts are read, so no text moves.  A filter of fixed size leaves out
+    most texts that aren't chosen; the join drops the rest.
+    """
+    place = F.pmod("doc_id", F.lit(FILTER_BITS))
+    found = chosen.groupBy((place / 8).cast("int").alias("at")).agg(F.bit_or(F.pow(F.lit(2), place % 8).cast("int")).alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(np.unpackbits(bits, bitorder="little").tobytes())
+    types = pa.schema([("doc_id", pa.int64()), ("node", pa.int64()), ("tokens", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen = np.frombuffer(shared.value, bool)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                rows = []
-                for text in batch.column(1).slice(at, 1000):
-                    tokens = shingles(text.as_py())
-                    odd = np.bincount((tokens % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1
-                    rows.append((node_of(tokens), len(tokens), np.packbits(odd.astype(bool)).tobytes(), tokens.tobytes()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), types)], schema=types)
+            batch = batch.filter(pa.array(chosen[batch.column(0).to_numpy() % FILTER_BITS]))
+            sets = [shingles(text.as_py()) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(node_of, sets), pa.int64()), pa.array((x.tobytes() for x in sets), pa.binary())], schema=types)
 
-    return texts.mapInArrow(run, "node long, n int, bits binary, tokens binary")
+    return texts.mapInArrow(run, "doc_id long, node long, tokens binary").join(chosen, "doc_id").select("node", "tokens")
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = np.concatenate((x, y))
+                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 good.append(100 * common >= SIMILAR * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
+    members = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+    chosen = _stored(nodes.join(members, "node").select("doc_id"), f"{folder}/chosen")
+    sets = _stored(_sets(texts, chosen).dropDuplicates(["node"]), f"{folder}/sets")
     one = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return _stored(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), f"{folder}/links")
+
+
+def _with_pivots(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those pairs ``a``, ``b`` that sizes and bitmaps don't rule out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, other_n = (batch.column(k).to_numpy() for k in (2, 3))
+            bits, other_bits = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(batch), -1) for k in (4, 5))
+            yield batch.select([0, 1]).filter(pa.array(may_link(n, bits, other_n, other_bits)))
+
+    one = nodes.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("bits").alias("bits1"))
+    other = nodes.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("bits").alias("bits2"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "n1", "n2", "bits1", "bits2").mapInArrow(run, "a long, b long")
 
 
 def _open_pairs(rows: DataFrame) -> DataFrame:
@@ -216,12 +260,7 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
                     held.append((node[~later], part[~later], n[~later], bits[~later]))
                 for nodes, parts, sizes, maps in held:
                     for k in range(len(nodes)):
-                        total = n + sizes[k]
-                        near = (part != parts[k]) & (100 * np.minimum(n, sizes[k]) >= SIMILAR * np.maximum(n, sizes[k]))
-                        at = np.flatnonzero(near)
-                        # The sets differ in at least as many tokens as the bitmaps in bits.
-                        differ = np.bitwise_count(bits[at] ^ maps[k]).sum(axis=1, dtype=np.int64)
-                        at = at[differ * (100 + SIMILAR) <= total[at] * (100 - SIMILAR)]
+                        at = np.flatnonzero((part != parts[k]) & may_link(n, bits, sizes[k], maps[k]))
                         out.append((np.minimum(node[at], nodes[k]), np.maximum(node[at], nodes[k])))
             if out:
                 found = np.unique(np.stack([np.concatenate(c) for c in zip(*out)]), axis=1)
@@ -267,25 +306,25 @@ def near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     profile = _stored(_profile(texts), f"{folder}/profile")
     sets_of = profile.where("doc_id IS NOT NULL").select("doc_id", "node", "n")
+    one_each = F.min_by(F.struct("n", "bits"), "doc_id").alias("set")
+    nodes = profile.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), one_each).select("node", "doc_id", "set.*")
     counts = profile.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("count").alias("count"))
     frequent = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).select("shingle").toPandas()["shingle"].to_numpy()
     shared = _stored(_shared(_entries(texts, np.sort(frequent.astype(np.int64).view(np.uint64)))), f"{folder}/entries")
 
     near = f"100 * least(n, pivot_n) >= {SIMILAR} * greatest(n, pivot_n)"
     first = shared.where(near).groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    members = shared.select("node").unionAll(shared.select("pivot")).distinct()
-    chosen = sets_of.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(members, "node").select("doc_id")
-    sets = _stored(_sets(texts.join(chosen, "doc_id")).dropDuplicates(["node"]), f"{folder}/sets")
-    links = _stored(_links(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), sets), f"{folder}/links")
+    pairs = _stored(_with_pivots(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes), f"{folder}/pairs")
+    links = _links(pairs, nodes, texts, f"{folder}/first")
 
-    parts = components(links, f"{folder}/first")
+    parts = components(links, f"{folder}/first/parts")
     all_rows = shared.select("entry", "node", "pivot").unionAll(shared.select("entry", F.col("pivot").alias("node"), "pivot").distinct())
     placed = all_rows.join(parts, "node", "left").join(parts.select(F.col("node").alias("pivot"), F.col("part").alias("main")), "pivot", "left")
     placed = placed.select("entry", "node", F.coalesce("part", "node").alias("part"), (F.coalesce("part", "node") == F.coalesce("main", "pivot")).alias("later"))
     placed = _stored(placed, f"{folder}/placed")
     still_open = placed.join(placed.where("NOT later").select("entry").distinct(), "entry", "left_semi")
-    pairs = _open_pairs(still_open.join(sets.select("node", "n", "bits"), "node").select("entry", "later", "node", "part", "n", "bits"))
-    more = _stored(_links(pairs, sets), f"{folder}/more")
+    still_open = still_open.join(nodes.select("node", "n", "bits"), "node").select("entry", "later", "node", "part", "n", "bits")
+    more = _links(_stored(_open_pairs(still_open), f"{folder}/open"), nodes, texts, f"{folder}/more")
 
     parts = components(links.unionAll(more), f"{folder}/last")
     grouped = sets_of.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
