@@ -22,11 +22,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import schema_of
-from tillroll.llm.words import mix, ngram_hashes, repeated, word_hashes
+from tillroll.llm.words import mix, ngram_hashes, word_hashes
 
 SHINGLE = 5
 #: Least similarity in per cent.
@@ -126,8 +126,10 @@ def _profile(texts: DataFrame) -> DataFrame:
                 sets[nodes[-1]] = tokens
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(bits, pa.binary()), *(pa.nulls(len(batch), pa.int64()) for _ in range(2))], schema=types)
             found = np.concatenate(list(sets.values())) if sets else np.empty(0, np.uint64)
-            found, count = np.unique(found[repeated(found)], return_counts=True)
-            found, count = found[count >= LEAST_COUNT].view(np.int64), count[count >= LEAST_COUNT]
+            found.sort()
+            # A sorted value that equals the one some places on stands at least that often.
+            found, count = np.unique(found[: 1 - LEAST_COUNT][found[LEAST_COUNT - 1 :] == found[: 1 - LEAST_COUNT]], return_counts=True)
+            found, count = found.view(np.int64), count + LEAST_COUNT - 1
             yield pa.RecordBatch.from_arrays([pa.nulls(len(found), t) for t in types.types[:4]] + [pa.array(found), pa.array(count, pa.int64())], schema=types)
 
     return texts.mapInArrow(run, PROFILE)
@@ -200,7 +202,14 @@ def _sets(texts: DataFrame, chosen: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, node long, tokens binary").join(chosen, "doc_id").select("node", "tokens")
 
 
-def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def _sets_of_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The sets of all nodes in some pairs."""
+    members = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
+    chosen = _stored(nodes.join(members, "node").select("doc_id"), f"{folder}/chosen")
+    return _stored(_sets(texts, chosen).dropDuplicates(["node"]), f"{folder}/sets")
+
+
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,12 +222,9 @@ def _links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, folder: str) ->
                 good.append(100 * common >= SIMILAR * (len(both) - common))
             yield batch.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
-    members = pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")).distinct()
-    chosen = _stored(nodes.join(members, "node").select("doc_id"), f"{folder}/chosen")
-    sets = _stored(_sets(texts, chosen).dropDuplicates(["node"]), f"{folder}/sets")
     one = sets.select(F.col("node").alias("a"), F.col("tokens").alias("x"))
     other = sets.select(F.col("node").alias("b"), F.col("tokens").alias("y"))
-    return _stored(pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), f"{folder}/links")
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
 
 
 def _with_pivots(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -239,32 +245,43 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of one entry that lie in different components and may be similar.
 
     Rows are ``entry``, ``later`` (in the pivot's component), ``node``, ``part`` (component), ``n``
-    and ``bits``.  Those outside the pivot's component come first and are held; all others
-    stream past them.
+    and ``bits``.  Small entries are compared all at once.  Of a large one, the nodes outside
+    the pivot's component come first and are held; all others stream past them.
     """
 
+    def pairs_of(nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return np.stack((np.minimum(nodes, others), np.maximum(nodes, others)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry, held = None, []
         for batch in batches:
-            entries = batch.column(0).to_numpy()
-            edges = [0, *(np.flatnonzero(entries[1:] != entries[:-1]) + 1).tolist(), len(entries)]
-            out: list[tuple] = []
-            for a, b in zip(edges, edges[1:]):
-                if a == b:
-                    continue
+            if not len(batch):
+                continue
+            entries, later, node, part, n = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
+            bits = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64).reshape(len(batch), -1)
+            edges = np.concatenate(([0], np.flatnonzero(entries[1:] != entries[:-1]) + 1, [len(entries)]))
+            sizes = np.diff(edges)
+            small = sizes <= SMALL
+            small[[0, -1]] = False  # these may go on in another batch
+            out = [np.empty((2, 0), np.int64)]
+            rows = np.flatnonzero(np.repeat(small, sizes))
+            for step in range(1, SMALL):
+                one, other = rows[step:], rows[:-step]
+                same = entries[one] == entries[other]
+                same &= part[one] != part[other]
+                one, other = one[same], other[same]
+                near = may_link(n[one], bits[one], n[other], bits[other])
+                out.append(pairs_of(node[one[near]], node[other[near]]))
+            for a, b in zip(edges[:-1][~small].tolist(), edges[1:][~small].tolist()):
                 if entries[a] != entry:
                     entry, held = entries[a], []
-                later, node, part, n = (batch.column(k).slice(a, b - a).to_numpy(zero_copy_only=False) for k in range(1, 5))
-                bits = np.frombuffer(b"".join(batch.column(5).slice(a, b - a).to_pylist()), np.uint64).reshape(b - a, -1)
-                if not later.all():
-                    held.append((node[~later], part[~later], n[~later], bits[~later]))
-                for nodes, parts, sizes, maps in held:
-                    for k in range(len(nodes)):
-                        at = np.flatnonzero((part != parts[k]) & may_link(n, bits, sizes[k], maps[k]))
-                        out.append((np.minimum(node[at], nodes[k]), np.maximum(node[at], nodes[k])))
-            if out:
-                found = np.unique(np.stack([np.concatenate(c) for c in zip(*out)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
+                outside = a + np.flatnonzero(~later[a:b])
+                held += zip(node[outside], part[outside], n[outside], bits[outside])
+                for its_node, its_part, its_n, its_bits in held:
+                    near = (part[a:b] != its_part) & may_link(n[a:b], bits[a:b], its_n, its_bits)
+                    out.append(pairs_of(node[a:b][near], its_node))
+            found = np.unique(np.concatenate(out, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
 
     return rows.repartition("entry").sortWithinPartitions("entry", "later").mapInArrow(run, "a long, b long").distinct()
 
@@ -315,18 +332,29 @@ def near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     near = f"100 * least(n, pivot_n) >= {SIMILAR} * greatest(n, pivot_n)"
     first = shared.where(near).groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     pairs = _stored(_with_pivots(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes), f"{folder}/pairs")
-    links = _links(pairs, nodes, texts, f"{folder}/first")
+    links = _stored(_links(pairs, _sets_of_pairs(pairs, nodes, texts, f"{folder}/first")), f"{folder}/links")
 
-    parts = components(links, f"{folder}/first/parts")
+    parts = components(links, f"{folder}/parts")
     all_rows = shared.select("entry", "node", "pivot").unionAll(shared.select("entry", F.col("pivot").alias("node"), "pivot").distinct())
     placed = all_rows.join(parts, "node", "left").join(parts.select(F.col("node").alias("pivot"), F.col("part").alias("main")), "pivot", "left")
     placed = placed.select("entry", "node", F.coalesce("part", "node").alias("part"), (F.coalesce("part", "node") == F.coalesce("main", "pivot")).alias("later"))
     placed = _stored(placed, f"{folder}/placed")
     still_open = placed.join(placed.where("NOT later").select("entry").distinct(), "entry", "left_semi")
     still_open = still_open.join(nodes.select("node", "n", "bits"), "node").select("entry", "later", "node", "part", "n", "bits")
-    more = _links(_stored(_open_pairs(still_open), f"{folder}/open"), nodes, texts, f"{folder}/more")
+    pairs = _stored(_open_pairs(still_open), f"{folder}/open")
+    sets = _sets_of_pairs(pairs, nodes, texts, f"{folder}/more")
+    # Links join components, which settles most other pairs: check a few for each node, then more.
+    step, few = 0, 1
+    while not pairs.isEmpty():
+        ranked = _stored(pairs.withColumn("place", F.row_number().over(Window.partitionBy("b").orderBy("a"))), f"{folder}/more/{step}/pairs")
+        more = _stored(_links(ranked.where(F.col("place") <= few).select("a", "b"), sets), f"{folder}/more/{step}/links")
+        links = links.unionAll(more)
+        parts = components(links, f"{folder}/more/{step}/parts")
+        one, other = (parts.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
+        left = ranked.where(F.col("place") > few).join(one, "a", "left").join(other, "b", "left")
+        pairs = _stored(left.where("coalesce(part_a, a) != coalesce(part_b, b)").select("a", "b"), f"{folder}/more/{step}/open")
+        step, few = step + 1, few * 8
 
-    parts = components(links.unionAll(more), f"{folder}/last")
     grouped = sets_of.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
     least = grouped.groupBy("part").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(least, "part").select("node", "component_id")
