@@ -36,7 +36,7 @@ FREQUENT, LEAST_COUNT = 100_000, 8
 #: Sets below this size index frequent shingles one by one, too.
 SMALL = 16
 #: Bits of a set's parity bitmap, and of the filter that finds the few texts whose sets are compared.
-BITS, FILTER_BITS = 1024, 1 << 23
+BITS, FILTER_BITS = 2048, 1 << 23
 
 PROFILE = "doc_id long, node long, n int, bits binary, shingle long, count long"
 ENTRIES = "entry long, rank int, node long, n int"
@@ -75,15 +75,23 @@ def _is_frequent(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
 
 
+def least_common(n: np.ndarray | int) -> np.ndarray | int:
+    """Entries that a set of this size shares with each set it links to.
+
+    More than one, so that large sets which meet in a passage or by chance aren't compared.
+    """
+    return 1 + n // 50
+
+
 def _classes(n: int) -> int:
     """Classes of frequent shingles for sets of about this size: about three prefix tokens fall into each."""
     return max(1, n // 10)
 
 
 def index_entries(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """What a set is indexed by: any two sets that link have an entry in common."""
+    """What a set is indexed by: sets that link have at least ``least_common`` of the smaller in common."""
     n = len(tokens)
-    need = n - -(-n * SIMILAR // 100) + 1
+    need = n - -(-n * SIMILAR // 100) + int(least_common(n))
     order = mix(tokens)
     often = _is_frequent(tokens, frequent)
     rare = np.sort(order[~often])[:need]
@@ -249,8 +257,8 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
     the pivot's component come first and are held; all others stream past them.
     """
 
-    def pairs_of(nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
-        return np.stack((np.minimum(nodes, others), np.maximum(nodes, others)))
+    def pairs_of(nodes: np.ndarray, others: np.ndarray, n: np.ndarray, other_n: np.ndarray) -> np.ndarray:
+        return np.stack((np.minimum(nodes, others), np.maximum(nodes, others), least_common(np.minimum(n, other_n))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entry, held = None, []
@@ -263,7 +271,7 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
             sizes = np.diff(edges)
             small = sizes <= SMALL
             small[[0, -1]] = False  # these may go on in another batch
-            out = [np.empty((2, 0), np.int64)]
+            out = [np.empty((3, 0), np.int64)]
             rows = np.flatnonzero(np.repeat(small, sizes))
             for step in range(1, SMALL):
                 one, other = rows[step:], rows[:-step]
@@ -271,7 +279,7 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
                 same &= part[one] != part[other]
                 one, other = one[same], other[same]
                 near = may_link(n[one], bits[one], n[other], bits[other])
-                out.append(pairs_of(node[one[near]], node[other[near]]))
+                out.append(pairs_of(node[one[near]], node[other[near]], n[one[near]], n[other[near]]))
             for a, b in zip(edges[:-1][~small].tolist(), edges[1:][~small].tolist()):
                 if entries[a] != entry:
                     entry, held = entries[a], []
@@ -279,11 +287,12 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
                 held += zip(node[outside], part[outside], n[outside], bits[outside])
                 for its_node, its_part, its_n, its_bits in held:
                     near = (part[a:b] != its_part) & may_link(n[a:b], bits[a:b], its_n, its_bits)
-                    out.append(pairs_of(node[a:b][near], its_node))
-            found = np.unique(np.concatenate(out, axis=1), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
+                    out.append(pairs_of(node[a:b][near], its_node, n[a:b][near], its_n))
+            found, times = np.unique(np.concatenate(out, axis=1), axis=1, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*found, times)], names=["a", "b", "least", "times"])
 
-    return rows.repartition("entry").sortWithinPartitions("entry", "later").mapInArrow(run, "a long, b long").distinct()
+    found = rows.repartition("entry").sortWithinPartitions("entry", "later").mapInArrow(run, "a long, b long, least long, times long")
+    return found.groupBy("a", "b", "least").agg(F.sum("times").alias("times")).where("times >= least").select("a", "b")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -330,7 +339,9 @@ def near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
     shared = _stored(_shared(_entries(texts, np.sort(frequent.astype(np.int64).view(np.uint64)))), f"{folder}/entries")
 
     near = f"100 * least(n, pivot_n) >= {SIMILAR} * greatest(n, pivot_n)"
-    first = shared.where(near).groupBy("node", "pivot").count().groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
+    # The same number as ``least_common`` gives.
+    least = F.expr("1 + least(n, pivot_n) div 50")
+    first = shared.where(near).groupBy("node", "pivot", least.alias("least")).count().where("count >= least").groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
     pairs = _stored(_with_pivots(first.select(F.col("pivot").alias("a"), F.col("node").alias("b")), nodes), f"{folder}/pairs")
     links = _stored(_links(pairs, _sets_of_pairs(pairs, nodes, texts, f"{folder}/first")), f"{folder}/links")
 
