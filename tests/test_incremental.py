@@ -102,6 +102,17 @@ def _land_loads(spark, landed, folder, loads, start):
         os.utime(target, (1_600_000_000 + i, 1_600_000_000 + i))
 
 
+def _assert_equals_replay(stream, landed):
+    classified = landed_stream.replay(landed)
+    accepted = landed_stream.accepted_lines(classified)
+    assert_same_rows(stream.accepted().collect(), accepted.collect())
+    assert_same_rows(stream.quarantined().collect(), landed_stream.late_lines(classified).collect())
+    assert_same_rows(stream.daily_table().collect(), landed_stream.daily_kpis(accepted).collect())
+    assert_same_rows(stream.invoice_table().collect(), landed_stream.invoice_totals(accepted).collect())
+    assert_same_rows(stream.hourly_table().collect(), landed_stream.hourly_country_revenue(accepted).collect())
+    assert_same_rows(stream.first_purchase_table().collect(), landed_stream.first_purchases(accepted).collect())
+
+
 def test_stream_matches_replay_across_a_restart(spark, landed, scratch):
     loads = [r[0] for r in landed.select("loaded_at").distinct().orderBy("loaded_at").limit(8).collect()]
     subset = landed.where(F.col("loaded_at").isin(loads))
@@ -112,12 +123,45 @@ def test_stream_matches_replay_across_a_restart(spark, landed, scratch):
     _land_loads(spark, subset, scratch, loads[4:], 4)
     second = landed_stream.LandedStream(spark, os.path.join(scratch, "landing"), root)
     second.start(max_files_per_trigger=3).awaitTermination()
+    _assert_equals_replay(second, subset)
+
+
+class _StopAfterWrites(landed_stream.LandedStream):
+    """A stream that stops after a given number of writes."""
+
+    writes_left = 0
 
-    classified = landed_stream.replay(subset)
-    expected_accepted = landed_stream.accepted_lines(classified)
-    assert_same_rows(second.accepted().select(*LANDED_COLUMNS).collect(), expected_accepted.collect())
-    assert_same_rows(second.quarantined().collect(), landed_stream.late_lines(classified).collect())
-    assert_same_rows(second.daily_table().collect(), landed_stream.daily_kpis(expected_accepted).collect())
+    def _store(self, *args, **kwargs):
+        super()._store(*args, **kwargs)
+        self.writes_left -= 1
+        if self.writes_left == 0:
+            raise RuntimeError("stopped after a write")
+
+
+def test_stream_loses_nothing_when_stopped_after_any_write(spark, landed, scratch):
+    middle = _cutoffs(landed)[1]
+    early, late = landed.where(F.col("loaded_at") <= F.lit(middle)), landed.where(F.col("loaded_at") > F.lit(middle))
+    stream = landed_stream.LandedStream(spark, "", scratch)
+    stream.process(early, 0)
+    for writes in range(1, 9):
+        stopping = _StopAfterWrites(spark, "", scratch)
+        stopping.writes_left = writes
+        with pytest.raises(RuntimeError):
+            stopping.process(late, 1)
+        assert stream.last_committed() == (1 if writes == 8 else 0)
+    stream.process(late, 1)
+    _assert_equals_replay(stream, landed)
+
+
+def test_load_split_over_two_micro_batches(spark, landed, scratch):
+    middle = landed.where(F.col("loaded_at") <= F.lit(_cutoffs(landed)[1])).agg(F.max("loaded_at")).first()[0]
+    first_half = (F.col("loaded_at") < F.lit(middle)) | (
+        (F.col("loaded_at") == F.lit(middle)) & (F.col("row_no") % 2 == 0)
+    )
+    stream = landed_stream.LandedStream(spark, "", scratch)
+    stream.process(landed.where(first_half), 0)
+    stream.process(landed.where(~first_half), 1)
+    _assert_equals_replay(stream, landed)
 
 
 def test_country_history_merge_equals_rebuild(spark, landed):

@@ -20,7 +20,7 @@ from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import ensure_checkpoint_dir, job_folder
 from tillroll.streaming import incremental, landed_stream
 from tillroll.plans.models import SalesModels
-from tillroll.sources.landed import current_raw_lines, read_table
+from tillroll.sources.landed import LANDED_COLUMNS, current_raw_lines, read_table
 
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,36 +448,47 @@ def export_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_flag_consistency(export_rows(spark, data_dir))
 
 
-# ------------------------------------------------------------------ the landed-line stream (final results)
+# ------------------------------------------------------------------ the landed-line stream
 
 
-def _stream_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed_stream.accepted_lines(landed_stream.replay(landed_lines(spark, data_dir)))
+def run_landed_stream(spark: SparkSession, data_dir: str, results: tuple[str, ...] = ()) -> landed_stream.LandedStream:
+    """Land all loads in three waves, in load order, and let the stream take up each wave from its checkpoint."""
+    landed = landed_lines(spark, data_dir).select(*LANDED_COLUMNS)
+    folder = job_folder(spark, "landed_stream", fresh=True)
+    stream = landed_stream.LandedStream(spark, f"{folder}/landing", f"{folder}/stream", results)
+    after = None
+    for until in [*load_cutoffs(landed), None]:
+        wave = landed if after is None else landed.where(F.col("loaded_at") > F.lit(after))
+        wave = wave if until is None else wave.where(F.col("loaded_at") <= F.lit(until))
+        wave.write.mode("append").parquet(stream.landing_dir)
+        stream.start().awaitTermination()
+        after = until
+    return stream
 
 
 def late_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed lines that arrive after the stream watermark passed their invoice time."""
-    return landed_stream.late_lines(landed_stream.replay(landed_lines(spark, data_dir)))
+    return run_landed_stream(spark, data_dir).quarantined()
 
 
 def streaming_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final daily orders, units and revenue of the landed-line stream."""
-    return landed_stream.daily_kpis(_stream_accepted(spark, data_dir))
+    """Daily orders, units and revenue, updated with every micro-batch."""
+    return run_landed_stream(spark, data_dir, ("daily_kpis",)).daily_table()
 
 
 def streaming_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final per-invoice totals of the landed-line stream."""
-    return landed_stream.invoice_totals(_stream_accepted(spark, data_dir))
+    """Per-invoice totals; invoices that the watermark has passed leave the stream's state."""
+    return run_landed_stream(spark, data_dir, ("invoice_totals",)).invoice_table()
 
 
 def streaming_hourly_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final hourly revenue per country of the landed-line stream."""
-    return landed_stream.hourly_country_revenue(_stream_accepted(spark, data_dir))
+    """Hourly revenue per country of the landed-line stream."""
+    return run_landed_stream(spark, data_dir, ("hourly_revenue",)).hourly_table()
 
 
 def streaming_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first valid purchase in stream arrival order."""
-    return landed_stream.first_purchases(_stream_accepted(spark, data_dir))
+    return run_landed_stream(spark, data_dir, ("first_purchases",)).first_purchase_table()
 
 
 # ------------------------------------------------------------------ incremental, restartable jobs

@@ -9,21 +9,20 @@ greatest ``invoice_date`` of all earlier batches minus the allowed lateness
 watermark is late and goes to quarantine.  The other rows are accepted.
 
 ``classify`` states these rules for any set of batches given the state left
-by the batches before them (the running maximum event time and the row keys
-already seen).  The same function serves two drivers:
+by the batches before them (the greatest event time of each load and the row
+keys already seen).  The same function serves two uses:
 
 * ``replay`` applies it to a whole landed table at once with empty prior
   state: the exact final result the stream produces, as one batch job.
-* ``LandedStream`` runs it inside Structured Streaming (``foreachBatch``),
-  keeping the state durably beside the stream's checkpoint so that a
-  restarted query continues without double counting.
+* ``LandedStream`` runs it inside Structured Streaming (``foreachBatch``).
+  A micro-batch may hold several loads, or part of one.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +32,6 @@ from tillroll.plans.models import build_fact_sales_star, stage_lines, valid_sale
 from tillroll.sources.landed import LANDED_COLUMNS, ROW_KEY
 
 ALLOWED_LATENESS_DAYS = 7
-BATCH_LOG_SCHEMA = "batch_id long, rows long, max_event timestamp_ntz, kpi_version string, committed_at timestamp"
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -53,22 +51,27 @@ LANDED_SCHEMA = T.StructType(
 )
 
 
+def load_maxima(rows: DataFrame) -> DataFrame:
+    """The greatest ``invoice_date`` of each load."""
+    return rows.groupBy("loaded_at").agg(F.max("invoice_date").alias("max_event"))
+
+
 def classify(
     rows: DataFrame,
-    prior_max_event: dt.datetime | None = None,
+    earlier_maxima: DataFrame | None = None,
     seen_keys: DataFrame | None = None,
     lateness_days: int = ALLOWED_LATENESS_DAYS,
 ) -> DataFrame:
-    """Tag each first occurrence of a row key with its batch watermark and a late flag.
+    """Tag each first occurrence of a row key with its load's watermark and a late flag.
 
-    Returns one row per row key not seen before (its earliest batch, one
+    Returns one row per row key not seen before (its earliest load, one
     copy), with the landed columns plus ``watermark`` and ``is_late``.
-    Repeats are dropped here.  ``prior_max_event`` and ``seen_keys`` carry
-    the state of the batches processed before ``rows``.
+    Repeats are dropped here.  ``earlier_maxima`` (as ``load_maxima`` gives
+    them) and ``seen_keys`` carry the state of the rows processed before.
 
-    The per-batch maxima form a table with one row per load, and the running
-    maximum over it is the only ordered computation; the rows themselves are
-    only grouped by key and joined to their batch's watermark.
+    The maxima form a table with one row per load, and the running maximum
+    over it is the only ordered computation; a load that arrives in parts is
+    judged by the loads before it, never by its own first part.
     """
     first = (
         rows.groupBy(*ROW_KEY)
@@ -78,14 +81,13 @@ def classify(
     if seen_keys is not None:
         first = first.join(seen_keys.select(*ROW_KEY), ROW_KEY, "left_anti")
 
-    per_batch = rows.groupBy("loaded_at").agg(F.max("invoice_date").alias("_batch_max"))
+    maxima = load_maxima(rows)
+    if earlier_maxima is not None:
+        both = maxima.unionByName(earlier_maxima.select("loaded_at", "max_event"))
+        maxima = both.groupBy("loaded_at").agg(F.max("max_event").alias("max_event"))
     earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-    running = F.max("_batch_max").over(earlier)
-    if prior_max_event is not None:
-        prior = F.lit(prior_max_event).cast("timestamp_ntz")
-        running = F.greatest(F.coalesce(running, prior), prior)
     lateness = F.make_dt_interval(F.lit(lateness_days))
-    marks = per_batch.select("loaded_at", (running - lateness).alias("watermark"))
+    marks = maxima.select("loaded_at", (F.max("max_event").over(earlier) - lateness).alias("watermark"))
     tagged = first.join(marks, "loaded_at", "left")
     return tagged.select(
         *LANDED_COLUMNS,
@@ -138,6 +140,18 @@ def invoice_totals(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_invoice_totals(parts: DataFrame) -> DataFrame:
+    """Totals per invoice from partial ones."""
+    return parts.groupBy("invoice_no").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("amount").cast("decimal(38,8)").alias("amount"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.max("customer_id").alias("customer_id"),
+    )
+
+
 def hourly_country_revenue(accepted: DataFrame) -> DataFrame:
     """Lines and revenue per one-hour event-time window and cleaned country."""
     stg = stage_lines(accepted)
@@ -151,6 +165,13 @@ def hourly_country_revenue(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_hourly_revenue(parts: DataFrame) -> DataFrame:
+    """Lines and revenue per window and country from partial ones."""
+    return parts.groupBy("window_start", "country").agg(
+        F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,8)").alias("revenue")
+    )
+
+
 def first_purchases(accepted: DataFrame) -> DataFrame:
     """Each customer once, at the first valid purchase in arrival (batch) order.
 
@@ -170,139 +191,144 @@ def first_purchases(accepted: DataFrame) -> DataFrame:
     )
 
 
+def merge_first_purchases(parts: DataFrame) -> DataFrame:
+    """Each customer's first purchase among those found per micro-batch."""
+    order = ("first_loaded_at", "first_invoice_date", "first_invoice_no")
+    first = parts.groupBy("customer_id").agg(F.min(F.struct(*order)).alias("f"))
+    return first.select("customer_id", "f.first_loaded_at", "f.first_invoice_no", "f.first_invoice_date")
+
+
 def replay(landed: DataFrame) -> DataFrame:
     """Classify a whole landed table as the stream would, batch by batch, from empty state."""
     return classify(landed)
 
 
-# ------------------------------------------------------------------ the streaming driver
-
-
-@dataclass
-class StreamPaths:
-    """Durable locations of one stream: checkpoint, state and outputs (shared storage)."""
-
-    root: str
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
-
-    @property
-    def seen_keys(self) -> str:
-        return f"{self.root}/state/seen_keys"
-
-    @property
-    def batch_log(self) -> str:
-        return f"{self.root}/state/batch_log"
-
-    @property
-    def accepted(self) -> str:
-        return f"{self.root}/accepted"
+# ------------------------------------------------------------------ the streaming job
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def daily_kpis(self) -> str:
-        return f"{self.root}/daily_kpis"
+LINES_SCHEMA = T.StructType(
+    [
+        *LANDED_SCHEMA,
+        T.StructField("watermark", T.TimestampNTZType()),
+        T.StructField("batch", T.LongType()),
+        T.StructField("is_late", T.BooleanType()),
+        T.StructField("month", T.StringType()),
+    ]
+)
+#: Results that a stream can keep, beside its accepted and quarantined lines.
+RESULTS = ("daily_kpis", "invoice_totals", "hourly_revenue", "first_purchases")
 
 
 class LandedStream:
-    """Structured Streaming job over a folder where each load lands as Parquet files.
-
-    Every micro-batch is classified against the durable state (seen row
-    keys, the running maximum event time), its accepted and late rows are
-    written under a folder named by the micro-batch id (so a replayed
-    micro-batch overwrites its own output instead of adding to it), the
-    state is extended, and the daily KPI table is recomputed for the sales
-    dates the micro-batch touched.  The batch log is written last; a
-    micro-batch whose id is already in it is skipped on replay.
+    """Structured Streaming job over a folder where loads land as Parquet files.
+
+    Every table of the job lies in ``root`` and has one folder per
+    micro-batch, named ``batch=<id>``.  A micro-batch reads only what earlier
+    ones wrote and replaces its own folders, so after a crash at any point
+    it is simply processed again.  Its entry in ``committed`` is written
+    last, and readers see committed micro-batches only.
+
+    ``lines`` holds every first occurrence, partitioned by late flag and
+    month: it serves as the memory of row keys, and the daily table reads
+    just the months that a micro-batch touched.  Invoice totals, hourly
+    revenue and first purchases are kept as partial results per micro-batch.
+    An invoice that the watermark has passed leaves the totals carried from
+    one micro-batch to the next.
     """
 
-    def __init__(self, spark: SparkSession, landing_dir: str, root: str, lateness_days: int = ALLOWED_LATENESS_DAYS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_dir: str,
+        root: str,
+        results: Iterable[str] = RESULTS,
+        lateness_days: int = ALLOWED_LATENESS_DAYS,
+    ):
         self.spark = spark
         self.landing_dir = landing_dir
-        self.paths = StreamPaths(root.rstrip("/"))
+        self.root = root.rstrip("/")
+        self.results = set(results)
         self.lateness_days = lateness_days
 
-    # -- state ---------------------------------------------------------------
+    # -- tables ----------------------------------------------------------------
 
-    def _read_or_none(self, path: str, schema: str | T.StructType | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def _store(self, df: DataFrame, table: str, batch_id: int, by: tuple[str, ...] = ()) -> None:
+        """Replace what a micro-batch wrote to a table."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
+        writer.parquet(f"{self.root}/{table}/batch={batch_id}")
+
+    def _part(self, table: str, batch_id: int) -> DataFrame:
+        """What one micro-batch wrote to a table."""
+        return self.spark.read.parquet(f"{self.root}/{table}/batch={batch_id}")
 
-    def committed_batches(self) -> DataFrame | None:
-        return self._read_or_none(self.paths.batch_log, BATCH_LOG_SCHEMA)
+    def _until(self, table: str, batch_id: int) -> DataFrame:
+        """What all micro-batches up to this one wrote to a table."""
+        return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("batch") <= batch_id)
 
-    def _prior_max_event(self) -> dt.datetime | None:
-        log = self.committed_batches()
-        if log is None:
-            return None
-        return log.agg(F.max("max_event")).first()[0]
+    def _lines_until(self, batch_id: int) -> DataFrame:
+        lines = self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.root}/lines")
+        return lines.where(F.col("batch") <= batch_id)
 
-    def _is_committed(self, batch_id: int) -> bool:
-        log = self.committed_batches()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    def last_committed(self) -> int:
+        """Id of the last committed micro-batch, -1 before the first."""
+        try:
+            log = self.spark.read.schema("rows long, batch long").parquet(f"{self.root}/committed")
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                return -1
+            raise
+        last = log.agg(F.max("batch")).first()[0]
+        return -1 if last is None else last
 
     # -- one micro-batch -------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self._is_committed(batch_id):
+        last = self.last_committed()
+        if batch_id <= last:
             return
-        spark = self.spark
         rows = batch.select(*LANDED_COLUMNS)
-        seen = self._read_or_none(self.paths.seen_keys, "source_file string, sheet_name string, row_no long")
-        prior = self._prior_max_event()
-        classified = classify(rows, prior, seen, self.lateness_days)
-        staging = f"{self.paths.root}/staging/batch={batch_id}"
-        classified.write.mode("overwrite").parquet(staging)
-        staged = spark.read.parquet(staging)
-        accepted_lines(staged).write.mode("overwrite").parquet(f"{self.paths.accepted}/batch={batch_id}")
-        late_lines(staged).write.mode("overwrite").parquet(f"{self.paths.quarantine}/batch={batch_id}")
-        staged.select(*ROW_KEY).write.mode("overwrite").parquet(f"{self.paths.seen_keys}/batch={batch_id}")
-        kpi_version = self._refresh_daily_kpis(staged, batch_id)
-        stats = rows.agg(F.count(F.lit(1)).alias("rows"), F.max("invoice_date").alias("max_event"))
-        entry = stats.select(
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            F.col("rows").cast("long"),
-            F.col("max_event"),
-            F.lit(kpi_version).alias("kpi_version"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        # The log entry is the commit: one small file, written after every output of the batch.
-        entry.coalesce(1).write.mode("append").parquet(self.paths.batch_log)
-
-    def _refresh_daily_kpis(self, staged: DataFrame, batch_id: int) -> str:
-        """Write a new version of the daily table with the dates this micro-batch touched recomputed.
-
-        Returns the version's folder; it becomes current when the batch log
-        entry naming it is written.
-        """
+        maxima = self._until("load_maxima", last) if last >= 0 else None
+        seen = self._lines_until(last) if last >= 0 else None
+        classified = classify(rows, maxima, seen, self.lateness_days)
+        dated = classified.withColumn("month", F.date_format("invoice_date", "yyyy-MM"))
+        self._store(dated.hint("rebalance", "is_late", "month"), "lines", batch_id, by=("is_late", "month"))
+        self._store(load_maxima(rows), "load_maxima", batch_id)
+        new = self._lines_until(batch_id).where(F.col("batch") == batch_id)
+        self._store(late_lines(new), "quarantine", batch_id)
+        accepted = accepted_lines(new)
+        if "daily_kpis" in self.results:
+            self._store(self._updated_days(new, last, batch_id), "daily_kpis", batch_id)
+        if "invoice_totals" in self.results:
+            self._store(self._updated_invoices(accepted, last, batch_id), "invoice_totals", batch_id, by=("is_final",))
+        if "hourly_revenue" in self.results:
+            self._store(hourly_country_revenue(accepted), "hourly_revenue", batch_id)
+        if "first_purchases" in self.results:
+            self._store(first_purchases(accepted), "first_purchases", batch_id)
+        self._store(rows.agg(F.count(F.lit(1)).alias("rows")), "committed", batch_id)
+
+    def _updated_days(self, new: DataFrame, last: int, batch_id: int) -> DataFrame:
+        """The daily table with the dates that new lines touch computed again."""
+        months = [r[0] for r in new.where(~F.col("is_late")).select("month").distinct().collect()]
         touched = (
-            valid_sales(build_fact_sales_star(stage_lines(accepted_lines(staged))))
-            .select("sales_date")
-            .distinct()
-        )
-        accepted_all = self.accepted()
-        recomputed = daily_kpis(accepted_all).join(touched, "sales_date", "left_semi")
-        current = self.daily_table()
-        merged = (
-            recomputed
-            if current is None
-            else current.join(touched, "sales_date", "left_anti").unionByName(recomputed)
+            valid_sales(build_fact_sales_star(stage_lines(accepted_lines(new)))).select("sales_date").distinct()
         )
-        version = f"{self.paths.daily_kpis}/batch={batch_id}"
-        merged.write.mode("overwrite").parquet(version)
-        return version
+        lines = self._lines_until(batch_id).where(F.col("month").isin(months))
+        days = daily_kpis(accepted_lines(lines)).join(touched, "sales_date", "left_semi")
+        if last < 0:
+            return days
+        return self._part("daily_kpis", last).join(touched, "sales_date", "left_anti").unionByName(days)
+
+    def _updated_invoices(self, accepted: DataFrame, last: int, batch_id: int) -> DataFrame:
+        """Totals of the invoices still open and of new lines; final where no later line can be in time."""
+        totals = invoice_totals(accepted)
+        if last >= 0:
+            still_open = self._part("invoice_totals", last).where(~F.col("is_final")).drop("is_final")
+            totals = merge_invoice_totals(totals.unionByName(still_open))
+        # The rest of the newest load may still come; the loads before it set its watermark.
+        maxima = self._until("load_maxima", batch_id)
+        newest = maxima.agg(F.max("loaded_at")).first()[0]
+        passed = maxima.where(F.col("loaded_at") < F.lit(newest)).agg(F.max("max_event")).first()[0]
+        watermark = F.lit(passed).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.lateness_days))
+        return totals.withColumn("is_final", F.coalesce(F.col("last_ts") < watermark, F.lit(False)))
 
     # -- running ---------------------------------------------------------------
 
@@ -311,21 +337,34 @@ class LandedStream:
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         stream = reader.parquet(self.landing_dir)
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
+        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def daily_table(self) -> DataFrame | None:
-        """The daily KPI table as of the last committed micro-batch (None before the first)."""
-        log = self.committed_batches()
-        if log is None:
-            return None
-        latest = log.orderBy(F.col("batch_id").desc()).select("kpi_version").first()
-        return None if latest is None else self.spark.read.parquet(latest[0])
-
-    def quarantined(self) -> DataFrame:
-        """Late rows of every committed micro-batch (without the micro-batch folder column)."""
-        return self.spark.read.parquet(self.paths.quarantine).drop("batch")
+    # -- results of all committed micro-batches --------------------------------
 
     def accepted(self) -> DataFrame:
-        return self.spark.read.schema(LANDED_SCHEMA).parquet(self.paths.accepted)
+        """Lines that were in time, each once."""
+        return accepted_lines(self._lines_until(self.last_committed()))
+
+    def quarantined(self) -> DataFrame:
+        """Late lines with their watermark."""
+        return self._until("quarantine", self.last_committed()).drop("batch")
+
+    def daily_table(self) -> DataFrame:
+        """Daily KPIs."""
+        return self._part("daily_kpis", self.last_committed())
+
+    def invoice_table(self) -> DataFrame:
+        """Totals of final and open invoices."""
+        last = self.last_committed()
+        parts = self._until("invoice_totals", last).where(F.col("is_final") | (F.col("batch") == last))
+        return merge_invoice_totals(parts)
+
+    def hourly_table(self) -> DataFrame:
+        """Revenue per hour and country."""
+        return merge_hourly_revenue(self._until("hourly_revenue", self.last_committed()))
+
+    def first_purchase_table(self) -> DataFrame:
+        """First purchase of each customer."""
+        return merge_first_purchases(self._until("first_purchases", self.last_committed()))
