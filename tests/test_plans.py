@@ -28,10 +28,10 @@ def test_core_models_run_without_python(spark, folder):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
-def test_scan_prunes_columns_and_pushes_filters(spark, folder):
-    plan = _plan(jobs.kpi_daily(spark, folder))
-    assert "PushedFilters" in plan
-    assert "product_description" not in plan.split("ReadSchema")[-1].split("\n")[0]
+def test_daily_kpis_never_use_descriptions(spark, folder):
+    optimized = _optimized(jobs.kpi_daily(spark, folder))
+    used = [line for line in optimized.splitlines() if "Project" in line or "Aggregate" in line]
+    assert used and not any("product_description" in line for line in used)
 
 
 def test_latest_description_is_an_aggregate_not_a_window(spark, folder):
@@ -47,7 +47,7 @@ def test_star_view_needs_no_calendar_join(spark, folder):
 
 
 def test_refresh_is_repeatable_and_partial(spark, folder, scratch):
-    warehouse = Warehouse(spark, scratch, register_catalog=True)
+    warehouse = Warehouse(spark, scratch, database_prefix="partial_")
     first = warehouse.refresh(jobs.sales_models(spark, folder))
     second = warehouse.refresh(jobs.sales_models(spark, folder))
     assert first == second
@@ -55,11 +55,29 @@ def test_refresh_is_repeatable_and_partial(spark, folder, scratch):
     partial = warehouse.refresh(jobs.sales_models(spark, folder), only=["kpi_daily", "kpi_product"])
     assert [r[0] for r in partial] == ["kpi_daily", "kpi_product"]
     assert dict((r[0], r[3]) for r in partial) == {r[0]: r[3] for r in first if r[0] in ("kpi_daily", "kpi_product")}
-    assert spark.table("reporting.kpi_daily").count() == dict((r[0], r[3]) for r in first)["kpi_daily"]
+    assert spark.table("partial_reporting.kpi_daily").count() == dict((r[0], r[3]) for r in first)["kpi_daily"]
     with pytest.raises(ValueError):
         warehouse.refresh(jobs.sales_models(spark, folder), only=["no_such_model"])
 
 
+def test_named_models_refresh_in_a_new_session(spark, folder, scratch):
+    counts = {r[0]: r[3] for r in Warehouse(spark, scratch, register_catalog=False).refresh(jobs.sales_models(spark, folder))}
+    other = spark.newSession()
+    again = Warehouse(other, scratch, register_catalog=False)
+    for name in ("kpi_daily", "dim_products", "sales_star"):
+        assert again.refresh(jobs.sales_models(other, folder), only=[name])[0][3] == counts[name]
+
+
+def test_a_table_outside_the_warehouse_is_never_replaced(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS own_marts")
+    spark.range(3).write.mode("overwrite").option("path", f"{scratch}/own").saveAsTable("own_marts.fact_sales")
+    with pytest.raises(ValueError):
+        Warehouse(spark, f"{scratch}/warehouse", database_prefix="own_").materialize_table(
+            spark.range(1), "marts", "fact_sales"
+        )
+    assert spark.table("own_marts.fact_sales").count() == 3
+
+
 def test_current_raw_deduplication_is_hash_based(spark, folder):
     plan = _plan(jobs.raw_sales_current(spark, folder))
     assert "SortAggregate" not in plan

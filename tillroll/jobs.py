@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import analytics, audit, baskets, exports, measures, predictive, quality
 from tillroll.operators.heavy_hitters import heavy_hitters
-from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines
+from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, build_kpi_weekly, stage_lines
 from tillroll.sources.csv_export import parse_export_lines, read_export_files
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
-from tillroll.session import ensure_checkpoint_dir, job_folder
+from tillroll.session import job_folder
 from tillroll.streaming import incremental, landed_stream
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import LANDED_COLUMNS, current_raw_lines, read_table
@@ -32,17 +32,19 @@ def sales_models(spark: SparkSession, data_dir: str) -> SalesModels:
     return SalesModels.from_landed(landed_lines(spark, data_dir))
 
 
-def staged_models(spark: SparkSession, data_dir: str) -> SalesModels:
+def staged_models(spark: SparkSession, data_dir: str, descriptions: bool = False) -> SalesModels:
     """Models for a job that reads several of them: the staged lines are computed once.
 
     The current-raw de-duplication shuffles the whole landed table; a job
     reading the fact and two dimensions would otherwise repeat it per model.
-    The staged lines are checkpointed to the shared folder and every model
-    is derived from that copy.
+    The staged lines are written to the shared folder as Parquet, and every
+    model reads its columns from there.  Only jobs that use the product
+    dimension ask for ``descriptions``.
     """
-    ensure_checkpoint_dir(spark)
     models = sales_models(spark, data_dir)
-    models.replace("stg_sales", models.stg_sales.checkpoint(eager=True))
+    path = job_folder(spark, "staged_lines", fresh=True)
+    (models.stg_sales if descriptions else models.fact_lines).write.parquet(path)
+    models.replace("stg_sales", spark.read.parquet(path))
     return models
 
 
@@ -97,9 +99,14 @@ def kpi_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_models(spark, data_dir).kpi_daily
 
 
+def kpi_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, revenue and AOV per ISO week over valid sales."""
+    return build_kpi_weekly(sales_models(spark, data_dir).fact_sales_star)
+
+
 def kpi_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product KPIs over valid sales."""
-    return staged_models(spark, data_dir).kpi_product
+    return staged_models(spark, data_dir, descriptions=True).kpi_product
 
 
 def kpi_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +116,7 @@ def kpi_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat exploration view over the star fact."""
-    return staged_models(spark, data_dir).sales_star
+    return staged_models(spark, data_dir, descriptions=True).sales_star
 
 
 # ------------------------------------------------------------------ measures
@@ -134,7 +141,7 @@ def measures_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_sliced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base measures for products sold in 2022 (the default slice)."""
-    m = staged_models(spark, data_dir)
+    m = staged_models(spark, data_dir, descriptions=True)
     return measures.measures_sliced(m.fact_sales_star, m.dim_products, m.dim_invoice, m.dim_customers)
 
 
@@ -153,13 +160,6 @@ def cancellation_rate_by_country(spark: SparkSession, data_dir: str) -> DataFram
 # ------------------------------------------------------------------ warehouse and checks
 
 
-def refreshed_models(spark: SparkSession, data_dir: str, purpose: str = "warehouse", fresh: bool = True) -> SalesModels:
-    """Refresh every model into a warehouse under the shared folder; models then read the stored tables."""
-    models = sales_models(spark, data_dir)
-    Warehouse(spark, job_folder(spark, purpose, fresh=fresh)).refresh(models)
-    return models
-
-
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all warehouse layers in dependency order and report each model's row count."""
     models = sales_models(spark, data_dir)
@@ -168,19 +168,18 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the warehouse, then run its 23 declared data tests on the stored tables."""
-    models = refreshed_models(spark, data_dir, "quality")
-    return quality.quality_report(models.model)
+    """The warehouse's 23 declared data tests, on models of the current lines."""
+    return quality.quality_report(staged_models(spark, data_dir, descriptions=True).model)
 
 
 def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact key value without a dimension row, with its line count."""
-    return quality.orphan_key_detail(staged_models(spark, data_dir).model)
+    return quality.orphan_key_detail(staged_models(spark, data_dir, descriptions=True).model)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeated key value in the dimension and KPI tables."""
-    return quality.duplicate_key_detail(staged_models(spark, data_dir).model)
+    return quality.duplicate_key_detail(staged_models(spark, data_dir, descriptions=True).model)
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +201,16 @@ def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.duplicate_line_report(sales_models(spark, data_dir).raw_current)
 
 
+def invoice_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices whose lines, from workbooks and branches, span several days or customers."""
+    used = ("invoice_no", "stock_code", "invoice_date", "customer_id")
+    workbooks, branches = (
+        stage_lines(current_raw_lines(read_table(spark, data_dir, name), used), keep=("source_file",))
+        for name in ("retail_lines", "branch_lines")
+    )
+    return audit.invoice_line_gaps(workbooks.unionByName(branches))
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per workbook file: loads, latest-load rows, repeated writes and late lines."""
     return audit.load_audit(landed_lines(spark, data_dir))
@@ -452,12 +461,12 @@ def export_flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_landed_stream(spark: SparkSession, data_dir: str, results: tuple[str, ...] = ()) -> landed_stream.LandedStream:
-    """Land all loads in three waves, in load order, and let the stream take up each wave from its checkpoint."""
+    """Land all loads in two waves, in load order, and let the stream take up each wave from its checkpoint."""
     landed = landed_lines(spark, data_dir).select(*LANDED_COLUMNS)
     folder = job_folder(spark, "landed_stream", fresh=True)
     stream = landed_stream.LandedStream(spark, f"{folder}/landing", f"{folder}/stream", results)
     after = None
-    for until in [*load_cutoffs(landed), None]:
+    for until in [*load_cutoffs(landed, (0.5,)), None]:
         wave = landed if after is None else landed.where(F.col("loaded_at") > F.lit(after))
         wave = wave if until is None else wave.where(F.col("loaded_at") <= F.lit(until))
         wave.write.mode("append").parquet(stream.landing_dir)
@@ -529,7 +538,7 @@ def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = staged_models(spark, data_dir)
+    m = staged_models(spark, data_dir, descriptions=True)
     return baskets.baskets(m.fact_sales_star, m.dim_products)
 
 

@@ -134,3 +134,26 @@ def load_audit(landed: DataFrame, late_after_days: int = 14) -> DataFrame:
         F.col("latest.min_invoice_date").alias("min_invoice_date"),
         F.col("latest.max_invoice_date").alias("max_invoice_date"),
     )
+
+
+def invoice_line_gaps(lines: DataFrame) -> DataFrame:
+    """Invoices with two or more days or two or more customers, from staged lines with ``source_file``.
+
+    Such invoices point to a loader that split a file or merged two invoices.  Lines are first
+    counted per combination of the columns, so the distinct counts see few rows of a long invoice.
+    """
+    parts = lines.groupBy("invoice_no", "invoice_day", "customer_id", "source_file").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    return (
+        parts.groupBy("invoice_no")
+        .agg(
+            F.count_distinct("invoice_day").alias("days"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.min("invoice_day").alias("first_day"),
+            F.max("invoice_day").alias("last_day"),
+            F.sum("lines").alias("lines"),
+            F.count_distinct("source_file").alias("files"),
+        )
+        .where((F.col("days") > 1) | (F.col("customers") > 1))
+    )

@@ -257,6 +257,19 @@ def build_kpi_daily(star: DataFrame) -> DataFrame:
     return with_aov(daily).orderBy("sales_date")
 
 
+def build_kpi_weekly(star: DataFrame) -> DataFrame:
+    """kpi_weekly: orders, units, revenue and AOV per ISO week over valid sales.
+
+    A week belongs to the year of its Thursday.  An invoice with lines on
+    several days of a week is one order.
+    """
+    weeks = valid_sales(star).groupBy(
+        F.extract(F.lit("YEAROFWEEK"), F.col("sales_date")).cast("int").alias("iso_year"),
+        F.weekofyear("sales_date").alias("iso_week"),
+    )
+    return with_aov(weeks.agg(*kpi_aggregates()))
+
+
 def build_kpi_product(star: DataFrame, dim_products: DataFrame) -> DataFrame:
     """kpi_product: KPIs per stock code with the dimension's description.
 
@@ -324,13 +337,14 @@ class SalesModels:
     stored result instead of recomputing it.
     """
 
-    def __init__(self, raw_current: DataFrame):
+    def __init__(self, raw_current: DataFrame, landed: DataFrame | None = None):
         self.raw_current = raw_current
+        self._landed = landed
         self._overrides: dict[str, DataFrame] = {}
 
     @classmethod
     def from_landed(cls, landed: DataFrame) -> "SalesModels":
-        return cls(current_raw_lines(landed))
+        return cls(current_raw_lines(landed), landed)
 
     def replace(self, name: str, df: DataFrame) -> None:
         self._overrides[name] = df
@@ -341,17 +355,29 @@ class SalesModels:
             return self._overrides[name]
         return build()
 
+    def _lines(self, *columns: str) -> DataFrame:
+        """Staged lines for a model that uses only these raw columns beside the two keys."""
+        if self._landed is None or "stg_sales" in self._overrides:
+            return self.stg_sales
+        return stage_lines(current_raw_lines(self._landed, ["invoice_no", "stock_code", *columns]))
+
+    @property
+    def fact_lines(self) -> DataFrame:
+        """Staged lines without descriptions."""
+        used = ("quantity", "invoice_date", "unit_price", "customer_id", "country")
+        return self._lines(*used).drop("product_description")
+
     @property
     def stg_sales(self) -> DataFrame:
         return self._get("stg_sales", lambda: stage_lines(self.raw_current))
 
     @property
     def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: build_fact_sales(self.stg_sales))
+        return self._get("fact_sales", lambda: build_fact_sales(self.fact_lines))
 
     @property
     def fact_sales_star(self) -> DataFrame:
-        return self._get("fact_sales_star", lambda: build_fact_sales_star(self.stg_sales))
+        return self._get("fact_sales_star", lambda: build_fact_sales_star(self.fact_lines))
 
     @property
     def valid_sales(self) -> DataFrame:
@@ -359,15 +385,15 @@ class SalesModels:
 
     @property
     def dim_customers(self) -> DataFrame:
-        return self._get("dim_customers", lambda: build_dim_customers(self.stg_sales))
+        return self._get("dim_customers", lambda: build_dim_customers(self._lines("customer_id", "country")))
 
     @property
     def dim_products(self) -> DataFrame:
-        return self._get("dim_products", lambda: build_dim_products(self.stg_sales))
+        return self._get("dim_products", lambda: build_dim_products(self._lines("product_description", "invoice_date")))
 
     @property
     def dim_invoice(self) -> DataFrame:
-        return self._get("dim_invoice", lambda: build_dim_invoice(self.stg_sales))
+        return self._get("dim_invoice", lambda: build_dim_invoice(self._lines("invoice_date", "country")))
 
     @property
     def dim_date(self) -> DataFrame:

@@ -64,16 +64,19 @@ def repeated_values(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL key has no parent row."""
+def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Non-NULL child keys without a parent row, with the number of child rows (``lines``) holding each.
+
+    Child rows are counted per key before the join, so a key on a large share of them is one row there.
+    """
+    child = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
     keys = parent.select(F.col(parent_column).alias("_parent_key")).where(F.col("_parent_key").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti"
-    )
+    return child.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
 def _result(table: str, column: str, check: str, failures: DataFrame) -> DataFrame:
-    counted = failures.agg(F.count(F.lit(1)).alias("failures"))
+    number = F.coalesce(F.sum("lines"), F.lit(0)) if "lines" in failures.columns else F.count(F.lit(1))
+    counted = failures.agg(number.alias("failures"))
     return counted.select(
         F.lit(table).alias("table_name"),
         F.lit(column).alias("column_name"),
@@ -120,7 +123,7 @@ def quality_report(model: Callable[[str], DataFrame] | Mapping[str, DataFrame])
         df = get(child)
         if column in df.columns:
             parts.append(
-                _result(child, column, "relationships", orphan_rows(df, column, get(parent), parent_column))
+                _result(child, column, "relationships", orphan_keys(df, column, get(parent), parent_column))
             )
         else:
             parts.append(_error(child, column, "relationships", df))
@@ -140,11 +143,9 @@ def orphan_key_detail(model: Callable[[str], DataFrame] | Mapping[str, DataFrame
     get = model.__getitem__ if isinstance(model, Mapping) else model
     parts = []
     for child, column, parent, parent_column in ORPHAN_DETAIL:
-        orphans = orphan_rows(get(child).select(column), column, get(parent), parent_column)
+        orphans = orphan_keys(get(child), column, get(parent), parent_column)
         parts.append(
-            orphans.groupBy(column)
-            .agg(F.count(F.lit(1)).alias("lines"))
-            .select(
+            orphans.select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),
                 _as_text(F.col(column)).alias("value"),

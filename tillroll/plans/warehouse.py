@@ -1,7 +1,8 @@
 """Materialise the warehouse: layers, tables, views and a dependency-ordered refresh.
 
 Tables are Parquet folders ``<root>/<layer>/<name>`` registered in the
-session catalog under ``<layer>.<name>``; views are session views named
+session catalog under ``<layer>.<name>`` (after ``database_prefix``, where one is
+given); a table of that name that lies elsewhere is left alone.  Views are session views named
 ``<layer>_<name>`` (a session view cannot live in a database).  Each table is
 fully replaced on refresh, and models built later in the order read the
 stored tables of the models before them instead of recomputing them.
@@ -11,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans.models import SalesModels
+from tillroll.plans.models import SalesModels, build_sales_star, stage_lines
 
 
 @dataclass(frozen=True)
@@ -49,10 +51,11 @@ RAW_LAYER = "raw"
 class Warehouse:
     """A warehouse rooted at a shared folder."""
 
-    def __init__(self, spark: SparkSession, root: str, register_catalog: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register_catalog: bool = True, database_prefix: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register_catalog = register_catalog
+        self.database_prefix = database_prefix
 
     def table_path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -62,7 +65,18 @@ class Warehouse:
         if not self.register_catalog:
             return
         for layer in sorted(set(layers)):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database_prefix}{layer}")
+
+    def _register(self, layer: str, name: str, path: str) -> None:
+        """Point the catalog at a stored table; refuse where another table has its name."""
+        table = f"{self.database_prefix}{layer}.{name}"
+        if self.spark.catalog.tableExists(table):
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+            location = details["data_type"] if details else ""
+            if urlparse(location).path.rstrip("/") != urlparse(path).path.rstrip("/"):
+                raise ValueError(f"{table} exists at {location!r}; choose another database_prefix")
+            self.spark.sql(f"DROP TABLE {table}")
+        self.spark.catalog.createTable(table, path=path, source="parquet")
 
     def materialize_table(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Fully replace a table and return a DataFrame reading the stored copy."""
@@ -70,8 +84,7 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         stored = self.spark.read.parquet(path)
         if self.register_catalog:
-            self.spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-            self.spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+            self._register(layer, name, path)
         if name in SORTED_TABLES:
             stored = stored.orderBy(SORTED_TABLES[name])
         return stored
@@ -82,16 +95,19 @@ class Warehouse:
         return self.spark.table(f"{layer}_{name}")
 
     def stored(self, name: str) -> DataFrame:
+        """A model as last refreshed, in this session or an earlier one."""
+        if name == "stg_sales":
+            return stage_lines(self.spark.read.parquet(self.table_path(RAW_LAYER, "sales_current")))
+        if name == "sales_star":
+            return build_sales_star(*[self.stored(n) for n in ("fact_sales_star", "dim_products", "dim_invoice")])
         spec = SPECS[name]
-        if spec.kind == "view":
-            return self.spark.table(f"{spec.layer}_{name}")
         df = self.spark.read.parquet(self.table_path(spec.layer, name))
         return df.orderBy(SORTED_TABLES[name]) if name in SORTED_TABLES else df
 
     def refresh(self, models: SalesModels, only: Iterable[str] | None = None) -> list[tuple[str, str, str, int]]:
         """Rebuild all models (or the named ones) in dependency order.
 
-        Models not being rebuilt are read from their stored tables.  Returns
+        Models that these read and that aren't rebuilt come from stored tables.  Returns
         (model, layer, kind, row_count) per refreshed model.
         """
         wanted = set(only) if only is not None else set(SPECS)
@@ -99,13 +115,12 @@ class Warehouse:
         if unknown:
             raise ValueError(f"unknown models: {sorted(unknown)}")
         self.create_layers([*(SPECS[n].layer for n in wanted), RAW_LAYER])
-        for spec in MODELS:
-            if spec.name not in wanted:
-                models.replace(spec.name, self.stored(spec.name))
+        for name in {read for n in wanted for read in SPECS[n].reads} - wanted:
+            models.replace(name, self.stored(name))
         if "stg_sales" in wanted:
             # Store the current raw lines once: the staging view and the five models that read
             # it then scan this table instead of each repeating the latest-load de-duplication.
-            models.raw_current = self.materialize_table(models.raw_current, "raw", "sales_current")
+            models.raw_current = self.materialize_table(models.raw_current, RAW_LAYER, "sales_current")
         report = []
         for spec in MODELS:
             if spec.name not in wanted:

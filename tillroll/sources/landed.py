@@ -8,6 +8,8 @@ one copy of each (sheet, row).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,7 @@ def latest_loads(landed: DataFrame) -> DataFrame:
     return landed.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
 
 
-def current_raw_lines(landed: DataFrame) -> DataFrame:
+def current_raw_lines(landed: DataFrame, columns: Iterable[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Rows of each file's latest load, one per (source_file, sheet_name, row_no).
 
     Earlier loads of a reloaded file disappear; repeated writes collapse to
@@ -52,7 +54,15 @@ def current_raw_lines(landed: DataFrame) -> DataFrame:
     byte-identical copies, so a whole-row ``distinct`` keeps exactly one per
     row key; it runs as a hash aggregate on the row, where a de-duplication
     by key alone would need a sort-based aggregate to carry the text columns.
+
+    Business columns not named in ``columns`` are NULL: every grouped column is
+    read and shuffled, so a caller names only those it uses.
     """
+    columns = set(columns)
+    landed = landed.select(
+        *LINEAGE_COLUMNS,
+        *[c if c in columns else F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in BUSINESS_COLUMNS],
+    )
     latest = latest_loads(landed)
     kept = landed.join(latest, ["source_file", "loaded_at"], "left_semi")
     return kept.select(*LANDED_COLUMNS).distinct()
