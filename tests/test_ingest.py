@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 import datetime as dt
 from decimal import Decimal
 
 from support import data_dir
+from pyspark.sql import functions as F
+
 from tillroll.sources.csv_export import EXPORT_SCHEMA, parse_export_lines
-from tillroll.sources.workbook import parse_workbooks
+from tillroll.sources.csv_export import _field_value
+from tillroll.sources.workbook import _timestamp, parse_workbooks
+from tillroll.sources.xlsx import decode_workbook
 
 HEADER = ",".join(name for name, _ in EXPORT_SCHEMA)
 FULL_HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
@@ -249,3 +255,34 @@ def test_xlsx_files_decode_into_typed_lines(spark, scratch):
     assert only["invoice_date"] == dt.datetime(2021, 2, 3, 0, 0, 0)
     decoded = {(r["source_file"], r["sheet_name"], r["row_no"]): list(r["cells"]) for r in rows.collect()}
     assert decoded[("week1.xlsx", "Year sheet", 3)] == ["C1002", "B2", None, "-1", "2021-02-03 10:00:00", "1", None, "France"]
+
+
+def test_quoted_text_keeps_line_separators(spark):
+    # Text made up for the test.
+    token = spark.createDataFrame([('"a\u0085b ""c"""',), ('""',)], "t string")
+    assert [r[0] for r in token.select(_field_value(F.col("t"))).collect()] == ['a\u0085b "c"', ""]
+
+
+def test_number_beyond_the_calendar_is_no_date(spark):
+    cells = spark.createDataFrame([("20210102030405",), ("-1e12",), ("44198.5",)], "t string")
+    found = [r[0] for r in cells.select(_timestamp(F.col("t"))).collect()]
+    assert found == [None, None, dt.datetime(2021, 1, 2, 12)]
+
+
+def test_sheet_rows_without_references_are_counted():
+    content = io.BytesIO()
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    with zipfile.ZipFile(content, "w") as book:
+        book.writestr(
+            "xl/workbook.xml",
+            f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="S" sheetId="1" r:id="r1"/></sheets></workbook>',
+        )
+        book.writestr(
+            "xl/_rels/workbook.xml.rels",
+            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="r1" Type="{rel}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>',
+        )
+        rows = "".join(f"<row><c><v>{i}</v></c></row>" for i in (7, 8))
+        book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+    assert list(decode_workbook(content.getvalue())) == [("S", 1, ["7"]), ("S", 2, ["8"])]

@@ -597,4 +597,5 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommended products per customer from purchase history."""
-    return predictive.product_recommendations(staged_models(spark, data_dir).fact_sales_star)
+    m = staged_models(spark, data_dir, descriptions=True)
+    return predictive.product_recommendations(m.fact_sales_star, m.dim_products)

@@ -65,7 +65,9 @@ def _price(text: Column) -> Column:
 def _timestamp(text: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', or a serial day number since 1899-12-30 rounded to the second."""
     as_text = F.when(text.rlike(DATETIME_PATTERN), text.try_cast("timestamp_ntz"))
-    seconds = F.round(_number(text) * F.lit(86400), 0).try_cast("bigint")
+    day = _number(text)
+    # Beyond these days (years 1 to 9999) a number is no date.
+    seconds = F.when((day >= -693593) & (day < 2958466), F.round(day * F.lit(86400), 0).try_cast("bigint"))
     as_serial = F.timestamp_add("SECOND", seconds, F.lit(SERIAL_DAY_ZERO).cast("timestamp_ntz"))
     return F.when(text.rlike(DATETIME_PATTERN), as_text).otherwise(as_serial)
 

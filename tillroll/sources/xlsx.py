@@ -84,6 +84,7 @@ def decode_workbook(content: bytes):
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         shared = _shared_strings(book)
         for sheet_name, path in _sheets(book):
+            row_no = 0
             with book.open(path) as stream:
                 for _, row in ET.iterparse(stream):
                     if row.tag != f"{MAIN_NS}row":
@@ -93,7 +94,7 @@ def decode_workbook(content: bytes):
                         ref = CELL_REF.match(cell.get("r", ""))
                         index = _column_index(ref.group(1)) if ref else len(values)
                         values[index] = _cell_value(cell, shared)
-                    row_no = int(row.get("r")) if row.get("r") else None
+                    row_no = int(row.get("r") or row_no + 1)
                     row.clear()
                     if values:
                         width = max(values) + 1

@@ -100,7 +100,7 @@ class RawSalesMerge:
     def apply(self, pending: DataFrame, rows: DataFrame, run_id: str) -> None:
         """Replace the partitions of the files in ``rows``, then log every pending load."""
         (
-            rows.repartition("source_file")
+            rows.hint("rebalance", "source_file")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source_file")
@@ -219,7 +219,7 @@ def write_month_partitions(star: DataFrame, path: str) -> DataFrame:
     spark = star.sparkSession
     with_month = star.withColumn("year_month", F.date_format("sales_date", "yyyy-MM"))
     (
-        with_month.repartition("year_month")
+        with_month.hint("rebalance", "year_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year_month")
