@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import zipfile
-import datetime as dt
 from decimal import Decimal
 
 from support import data_dir
 from pyspark.sql import functions as F
 
-from tillroll.sources.csv_export import EXPORT_SCHEMA, parse_export_lines
-from tillroll.sources.csv_export import _field_value
+from tillroll.sources.csv_export import EXPORT_SCHEMA, _field_value, parse_export_lines
+from tillroll.sources.jdbc import pinned_column_types
 from tillroll.sources.workbook import _timestamp, parse_workbooks
 from tillroll.sources.xlsx import decode_workbook
 
@@ -257,6 +257,12 @@ def test_xlsx_files_decode_into_typed_lines(spark, scratch):
     assert decoded[("week1.xlsx", "Year sheet", 3)] == ["C1002", "B2", None, "-1", "2021-02-03 10:00:00", "1", None, "France"]
 
 
+def test_published_column_types_are_types_that_spark_parses(spark):
+    table = spark.createDataFrame([], "day date, name string, amount decimal(38,8), n bigint")
+    types = pinned_column_types(table)
+    assert [f.name for f in spark.createDataFrame([], types).schema] == ["day", "amount", "n"]
+
+
 def test_quoted_text_keeps_line_separators(spark):
     # Text made up for the test.
     token = spark.createDataFrame([('"a\u0085b ""c"""',), ('""',)], "t string")

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 BATCH_ROWS = 50_000
 
 
-def pinned_column_types(df: DataFrame, text_type: str = "TEXT") -> str:
-    """``createTableColumnTypes`` text for a DataFrame: date, bigint, numeric or text per column."""
+def pinned_column_types(df: DataFrame) -> str:
+    """``createTableColumnTypes`` text for a DataFrame; text columns keep the database's own text type."""
     parts = []
     for field in df.schema.fields:
         dtype = field.dataType
@@ -31,7 +31,7 @@ def pinned_column_types(df: DataFrame, text_type: str = "TEXT") -> str:
         elif isinstance(dtype, T.BooleanType):
             sql = "BOOLEAN"
         else:
-            sql = text_type
+            continue
         parts.append(f"{field.name} {sql}")
     return ", ".join(parts)
 
@@ -42,7 +42,6 @@ def publish_tables(
     url: str,
     properties: Mapping[str, str] | None = None,
     max_connections: int = 8,
-    text_type: str = "TEXT",
 ) -> DataFrame:
     """Replace each named database table with its DataFrame; one (table_name, row_count) row per table.
 
@@ -60,7 +59,7 @@ def publish_tables(
             observed.coalesce(max_connections)
             .write.mode("overwrite")
             .option("batchsize", BATCH_ROWS)
-            .option("createTableColumnTypes", pinned_column_types(df, text_type))
+            .option("createTableColumnTypes", pinned_column_types(df))
             .option("truncate", "false")
         )
         writer.jdbc(url, name, properties=dict(properties or {}))
