@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["retail_lines", "sheet_headers", "sheet_rows", "export_text", "country_names", "branch_lines"]
+TABLES = ["retail_lines", "sheet_headers", "sheet_rows", "export_text", "country_names", "branch_lines", "product_costs", "country_history"]
 
 
 def data_root() -> str:

@@ -179,3 +179,17 @@ def test_country_history_merge_equals_rebuild(spark, landed):
     full = stage_lines(later_raw)
     merged = merge_country_history(stored, full, changed)
     assert_same_rows(merged.collect(), customer_country_history(full).collect())
+
+
+def test_merging_a_load_again_keeps_the_country_history(spark, landed, scratch):
+    from tillroll.plans.models import stage_lines
+    from tillroll.streaming.country_history import StoredCountryHistory
+
+    stored, early = StoredCountryHistory(spark, scratch), _cutoffs(landed)[1]
+    loads = [stage_lines(current_raw_lines(landed.where(c))) for c in (F.col("loaded_at") <= F.lit(early), F.col("loaded_at") > F.lit(early))]
+    assert stored.current().count() == 0
+    for load in loads:
+        stored.merge(load)
+        before = stored.current().collect()
+        stored.merge(load)
+        assert before and set(stored.current().collect()) == set(before)

@@ -2,16 +2,18 @@
 
 ``data_dir`` is a folder holding the landed tables as ``<name>.parquet``
 (``retail_lines``, ``sheet_headers``, ``sheet_rows``, ``export_text``,
-``country_names``).  Jobs that write tables put them under the session's
+``country_names``, ``product_costs``, ``country_history``).  Jobs that write tables put them under the session's
 shared checkpoint folder (see ``tillroll.session``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import analytics, audit, baskets, exports, measures, predictive, quality
+from tillroll.plans import analytics, audit, baskets, exports, margins, measures, predictive, quality
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, build_kpi_weekly, stage_lines
 from tillroll.sources.csv_export import parse_export_lines, read_export_files
@@ -19,10 +21,15 @@ from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.warehouse import Warehouse, refresh_report
 from tillroll.session import job_folder
 from tillroll.streaming import incremental, landed_stream
+from tillroll.streaming.country_history import StoredCountryHistory
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import LANDED_COLUMNS, current_raw_lines, read_table
 
 
+#: Columns that the country history reads.
+HISTORY_COLUMNS = ("invoice_no", "stock_code", "customer_id", "invoice_date", "country")
+
+
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retail_lines")
 
@@ -528,12 +535,32 @@ def kpi_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table()
 
 
+def customer_country_history_merge(
+    spark: SparkSession, data_dir: str, loaded_after: dt.datetime = dt.datetime(2023, 7, 1)
+) -> DataFrame:
+    """Merge the lines loaded after a time into the stored customer country history."""
+    stored = StoredCountryHistory(spark, job_folder(spark, "country_history", fresh=True))
+    stored.replace(read_table(spark, data_dir, "country_history"))
+    landed = landed_lines(spark, data_dir).where(F.col("loaded_at") > F.lit(loaded_after).cast("timestamp_ntz"))
+    stored.merge(stage_lines(current_raw_lines(landed, HISTORY_COLUMNS)))
+    return stored.current().withColumn("is_current", F.col("valid_to").isNull())
+
+
 def fact_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the star fact partitioned by sales month; report lines and amount per month written."""
     path = job_folder(spark, "fact_month_partitions", fresh=True)
     return incremental.write_month_partitions(sales_models(spark, data_dir).fact_sales_star, path)
 
 
+# ------------------------------------------------------------------ margins
+
+
+def category_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, cost and gross margin per product category and month."""
+    star = sales_models(spark, data_dir).fact_sales_star
+    return margins.category_margin_monthly(star, read_table(spark, data_dir, "product_costs"))
+
+
 # ------------------------------------------------------------------ baskets and heavy hitters
 
 
