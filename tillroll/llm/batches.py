@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,3 +58,13 @@ def map_rows(rows: DataFrame, row_of: Callable[..., tuple], columns: str) -> Dat
                 yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*made), arrow)], schema=arrow)
 
     return rows.mapInArrow(run, schema)
+
+
+def parts(batch: pa.RecordBatch, text_at: int, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch with about ``size`` bytes of text each; a longer text is one slice."""
+    lengths = pc.fill_null(pc.binary_length(batch.column(text_at)), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(lengths, dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+    for start, end in zip(edges, edges[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)

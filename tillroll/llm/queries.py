@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repeated_passages, repetition, similar_documents, token_counts, token_files
+from tillroll.llm import byte_bpe, decontamination, fill_in_middle, mixing, personal_data, quality_model, repeated_bytes, repeated_passages, repetition, resampling, similar_documents, token_counts, token_files
 from tillroll.session import job_folder
 
 #: The id that closes each document in token files.
@@ -93,3 +93,24 @@ def without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without 20-word passages that stand earlier in the corpus."""
     return repeated_passages.remove_repeated_passages(read(spark, data_dir, "documents"), job_folder(spark, "repeated-passages", fresh=True))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle training text and restored from it, as digests."""
+    arranged = fill_in_middle.fill_in_middle(read(spark, data_dir, "documents"))
+    restored = fill_in_middle.restored("output", "form")
+    return arranged.select(
+        *[c for c in arranged.columns if c != "output"], F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with every document's score."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return resampling.resample(docs, benchmark, job_folder(spark, "resampling", fresh=True)).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that each document gives to a mix of sources weighted 5, 2 and 1 in turn."""
+    mix = mixing.mix_sources(read(spark, data_dir, "documents"), (5, 2, 1), job_folder(spark, "mixing", fresh=True))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
