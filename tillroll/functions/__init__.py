@@ -1,6 +1,6 @@
 """Column builders shared by every model: cleaning rules, calendar parts, ratios."""
 
-from tillroll.functions.calendar import iso_weekday, month_start, year_month
+from tillroll.functions.calendar import iso_weekday, moment, month_start, year_month
 from tillroll.functions.cleaning import (
     blank_to_null,
     description_class,
@@ -17,6 +17,7 @@ __all__ = [
     "is_c_prefixed",
     "iso_weekday",
     "line_amount",
+    "moment",
     "money_ratio",
     "month_start",
     "normalize_description",

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def moment(when: dt.datetime) -> Column:
+    """A time without a zone as a literal, the same whatever zone the driver runs in."""
+    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_month(d: Column) -> Column:
     """'YYYY-MM' label of a date (calendar year, zero-padded month)."""
     return F.date_format(d, "yyyy-MM")

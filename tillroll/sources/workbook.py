@@ -27,8 +27,9 @@ HEADER_MAP = {
     "Country": "country",
 }
 RAW_COLUMNS = list(HEADER_MAP.values())
-# Optional headers kept as their own columns.
-EXTRA_HEADERS = ("Note",)
+# Optional header that always has a column, also where no sheet carries it.
+NOTE = "Note"
+LINEAGE = ["source_file", "sheet_name", "row_no"]
 # Cell text a spreadsheet reader treats as a missing value.
 MISSING_TOKENS = ["NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A"]
 # Day zero of spreadsheet serial dates.
@@ -72,16 +73,34 @@ def _timestamp(text: Column) -> Column:
     return F.when(text.rlike(DATETIME_PATTERN), as_text).otherwise(as_serial)
 
 
-def parse_workbooks(
-    sheet_headers: DataFrame,
-    sheet_rows: DataFrame,
-    extra_headers: Sequence[str] = EXTRA_HEADERS,
-) -> tuple[DataFrame, DataFrame]:
+def other_headers(sheet_headers: DataFrame) -> list[str]:
+    """Headers without a raw column of their own, ``Note`` first and the others by name.
+
+    One name for each kind of column that any sheet has, so the list is short.  Blank
+    header cells name nothing.
+    """
+    named = sheet_headers.select(F.explode("headers").alias("header")).where(F.trim("header") != "").distinct()
+    return [NOTE, *sorted({row[0] for row in named.collect()} - {NOTE, *HEADER_MAP})]
+
+
+def column_names(headers: Sequence[str]) -> dict[str, str]:
+    """A column for each of these headers: its own name, numbered where another column differs in case only."""
+    taken, names = {c.lower() for c in (*LINEAGE, *RAW_COLUMNS)}, {}
+    for header in headers:
+        name, k = header, 2
+        while name.lower() in taken:
+            name, k = f"{header} ({k})", k + 1
+        taken.add(name.lower())
+        names[header] = name
+    return names
+
+
+def parse_workbooks(sheet_headers: DataFrame, sheet_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed raw lines of accepted workbooks, and the rejected workbooks with a reason.
 
     Returns ``(lines, rejected)``.  ``lines`` has source_file, sheet_name,
-    row_no, the eight raw columns and one text column per extra header;
-    ``rejected`` has source_file and reason.
+    row_no, the eight raw columns and one text column for every other header
+    that a sheet carries; ``rejected`` has source_file and reason.
     """
     headers = sheet_headers.select("source_file", "sheet_name", "headers").dropDuplicates(
         ["source_file", "sheet_name"]
@@ -101,7 +120,7 @@ def parse_workbooks(
         _price(cells["unit_price"]).alias("unit_price"),
         _integral(cells["customer_id"]).alias("customer_id"),
         cells["country"].alias("country"),
-        *[_cell(h).alias(h) for h in extra_headers],
+        *[_cell(header).alias(name) for header, name in column_names(other_headers(sheet_headers)).items()],
         _fractional(cells["quantity"]).alias("_fractional"),
     )
 

@@ -25,6 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import moment
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, stage_lines, valid_sales
 from tillroll.sources.landed import LANDED_COLUMNS, ROW_KEY
 from tillroll.streaming.landed_stream import LANDED_SCHEMA
@@ -50,7 +51,7 @@ def pending_loads(landed: DataFrame, log: DataFrame | None, until: dt.datetime |
     """
     loads = landed.select("source_file", "loaded_at").distinct()
     if until is not None:
-        loads = loads.where(F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz"))
+        loads = loads.where(F.col("loaded_at") <= moment(until))
     if log is not None:
         applied = log.groupBy("source_file").agg(F.max("loaded_at").alias("_applied"))
         loads = loads.join(applied, "source_file", "left").where(

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions import is_c_prefixed
+from tillroll.functions import is_c_prefixed, moment
 from tillroll.plans.models import build_fact_sales_star, stage_lines, valid_sales
 from tillroll.sources.landed import LANDED_COLUMNS, ROW_KEY
 
@@ -256,13 +256,21 @@ class LandedStream:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*by)
         writer.parquet(f"{self.root}/{table}/batch={batch_id}")
 
+    def _read(self, table: str, path: str) -> DataFrame:
+        """A stored table; the one that is written in partitions has no file to tell its columns while it is empty."""
+        if table != "invoice_totals":
+            return self.spark.read.parquet(path)
+        totals = invoice_totals(accepted_lines(self.spark.createDataFrame([], LINES_SCHEMA)))
+        fields = [*totals.schema.fields, T.StructField("is_final", T.BooleanType()), T.StructField("batch", T.LongType())]
+        return self.spark.read.schema(T.StructType(fields if "batch=" not in path else fields[:-1])).parquet(path)
+
     def _part(self, table: str, batch_id: int) -> DataFrame:
         """What one micro-batch wrote to a table."""
-        return self.spark.read.parquet(f"{self.root}/{table}/batch={batch_id}")
+        return self._read(table, f"{self.root}/{table}/batch={batch_id}")
 
     def _until(self, table: str, batch_id: int) -> DataFrame:
         """What all micro-batches up to this one wrote to a table."""
-        return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("batch") <= batch_id)
+        return self._read(table, f"{self.root}/{table}").where(F.col("batch") <= batch_id)
 
     def _lines_until(self, batch_id: int) -> DataFrame:
         lines = self.spark.read.schema(LINES_SCHEMA).parquet(f"{self.root}/lines")
@@ -326,8 +334,8 @@ class LandedStream:
         # The rest of the newest load may still come; the loads before it set its watermark.
         maxima = self._until("load_maxima", batch_id)
         newest = maxima.agg(F.max("loaded_at")).first()[0]
-        passed = maxima.where(F.col("loaded_at") < F.lit(newest)).agg(F.max("max_event")).first()[0]
-        watermark = F.lit(passed).cast("timestamp_ntz") - F.make_dt_interval(F.lit(self.lateness_days))
+        passed = maxima.where(F.col("loaded_at") < (moment(newest) if newest else F.lit(None))).agg(F.max("max_event")).first()[0]
+        watermark = (moment(passed) if passed else F.lit(None).cast("timestamp_ntz")) - F.make_dt_interval(F.lit(self.lateness_days))
         return totals.withColumn("is_final", F.coalesce(F.col("last_ts") < watermark, F.lit(False)))
 
     # -- running ---------------------------------------------------------------
