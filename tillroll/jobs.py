@@ -9,22 +9,27 @@ shared checkpoint folder (see ``tillroll.session``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import moment
 from tillroll.plans import analytics, audit, baskets, exports, margins, measures, predictive, quality
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, build_kpi_weekly, stage_lines
-from tillroll.sources.csv_export import parse_export_lines, read_export_files
+from tillroll.sources.csv_export import parse_export_lines
 from tillroll.sources.workbook import parse_workbooks
-from tillroll.plans.warehouse import Warehouse, refresh_report
+from tillroll.plans.incremental_warehouse import IncrementalWarehouse
+from tillroll.plans.warehouse import LANDED_RAW, MODELS, RAW_LAYER, Warehouse, refresh_report
 from tillroll.session import job_folder
+from tillroll.storage import TableStore
 from tillroll.streaming import incremental, landed_stream
 from tillroll.streaming.country_history import StoredCountryHistory
 from tillroll.plans.models import SalesModels
 from tillroll.sources.landed import LANDED_COLUMNS, current_raw_lines, read_table
 
+logger = logging.getLogger(__name__)
 
 #: Columns that the country history reads.
 HISTORY_COLUMNS = ("invoice_no", "stock_code", "customer_id", "invoice_date", "country")
@@ -174,14 +179,64 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_report(spark, rows)
 
 
+def warehouse_tested_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse with its data tests on the way; models behind a failed test keep their stored version."""
+    warehouse = Warehouse(spark, job_folder(spark, "tested_warehouse"), register_catalog=False)
+    rows = warehouse.tested_build(sales_models(spark, data_dir))
+    return spark.createDataFrame(rows, "model string, status string, row_count bigint, tests bigint, failed_tests bigint")
+
+
+def warehouse_incremental_refresh(spark: SparkSession, data_dir: str, stored_until: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """Store the warehouse as of a time, apply all later loads, and report the rows each table gained and lost."""
+    warehouse = IncrementalWarehouse(spark, job_folder(spark, "incremental_warehouse", fresh=True))
+    warehouse.run(landed_lines(spark, data_dir), until=stored_until)
+    return warehouse.run(landed_lines(spark, data_dir))
+
+
+def warehouse_views(spark: SparkSession, data_dir: str, stored_until: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
+    """Publish both views over a stored warehouse, then count their rows as new lines arrive and after a refresh.
+
+    Every count is read in a session of its own, which knows the views from the catalog only.
+    """
+    landed = landed_lines(spark, data_dir).select(*LANDED_COLUMNS)
+    warehouse = Warehouse(spark, job_folder(spark, "published_warehouse"), database_prefix="published_")
+    raw = f"{RAW_LAYER}/{LANDED_RAW}"
+    tables = [spec.name for spec in MODELS if spec.kind == "table"]
+    views = [spec for spec in MODELS if spec.kind == "view"]
+
+    def counts() -> list[int]:
+        session = spark.newSession()
+        return [session.table(warehouse.catalog_name(view.layer, view.name)).count() for view in views]
+
+    warehouse.materialize_table(landed.where(F.col("loaded_at") <= moment(stored_until)), RAW_LAYER, LANDED_RAW)
+    warehouse.refresh(sales_models(spark, data_dir), only=tables)
+    warehouse.publish_views(raw=LANDED_RAW)
+    published = counts()
+    warehouse.store.append(landed.where(F.col("loaded_at") > moment(stored_until)), raw)
+    loaded = counts()
+    warehouse.refresh(sales_models(spark, data_dir), only=tables)
+    rows = zip([view.name for view in views], published, loaded, counts())
+    return spark.createDataFrame(list(rows), "view_name string, rows_published bigint, rows_after_load bigint, rows_after_refresh bigint")
+
+
+def _tested_models(spark: SparkSession, data_dir: str) -> SalesModels:
+    """Staged models with the two dimensions that several tests read stored once."""
+    models = staged_models(spark, data_dir, descriptions=True)
+    folder = job_folder(spark, "tested_models", fresh=True)
+    for name in ("dim_products", "dim_invoice"):
+        models.model(name).write.parquet(f"{folder}/{name}")
+        models.replace(name, spark.read.parquet(f"{folder}/{name}"))
+    return models
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's 23 declared data tests, on models of the current lines."""
-    return quality.quality_report(staged_models(spark, data_dir, descriptions=True).model)
+    return quality.quality_report(_tested_models(spark, data_dir).model)
 
 
 def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact key value without a dimension row, with its line count."""
-    return quality.orphan_key_detail(staged_models(spark, data_dir, descriptions=True).model)
+    return quality.orphan_key_detail(_tested_models(spark, data_dir).model)
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -381,24 +436,22 @@ def product_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ ingestion
 
 
-def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed raw lines of the accepted incoming workbooks."""
-    lines, _ = parse_workbooks(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
-    return lines
+def load_workbooks(spark: SparkSession, data_dir: str, store: TableStore) -> int:
+    """Parse incoming workbooks, replace the raw table ``sales`` and report the rows loaded.
 
+    Rejected workbooks and their reasons replace the table ``sales_rejected`` with it.
+    """
+    lines, rejected = parse_workbooks(read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows"))
+    store.commit({"sales": store.write(lines, "sales"), "sales_rejected": store.write(rejected, "sales_rejected")})
+    return store.read("sales").count()
 
-def load_workbooks(spark: SparkSession, data_dir: str, target: str) -> tuple[int, DataFrame]:
-    """Parse incoming workbooks, replace the raw sales table at ``target`` and report rows loaded.
 
-    Rejected workbooks (with their reason) are written beside it under
-    ``<target>_rejected``.  Returns (rows loaded, stored rejections).
-    """
-    lines, rejected = parse_workbooks(
-        read_table(spark, data_dir, "sheet_headers"), read_table(spark, data_dir, "sheet_rows")
-    )
-    lines.write.mode("overwrite").parquet(target)
-    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
-    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the incoming workbooks into the raw sales table, and return its rows."""
+    store = TableStore(spark, job_folder(spark, "workbook_ingest"))
+    rows = load_workbooks(spark, data_dir, store)
+    logger.info("%d rows loaded from workbooks", rows)
+    return store.read("sales")
 
 
 def workbook_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,9 +461,8 @@ def workbook_to_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     next stage reads the stored table.
     """
     wh = Warehouse(spark, job_folder(spark, "workbook_pipeline", fresh=True), register_catalog=False)
-    target = wh.table_path("raw", "sales")
-    load_workbooks(spark, data_dir, target)
-    raw = spark.read.parquet(target)
+    load_workbooks(spark, data_dir, wh.store)
+    raw = wh.store.read("sales")
     star = wh.materialize_table(build_fact_sales_star(stage_lines(raw)), "marts", "fact_sales_star")
     return wh.materialize_table(build_kpi_daily(star), "reporting", "kpi_daily")
 
@@ -420,33 +472,19 @@ def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def export_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strictly typed rows of the accepted CSV export files."""
-    return export_rows(spark, data_dir)
-
-
-def load_exports(spark: SparkSession, data_dir: str, target: str) -> tuple[int, DataFrame]:
-    """Load the CSV exports into the staging_sales table at ``target``, replacing it.
+def load_exports(export_text: DataFrame, store: TableStore) -> DataFrame:
+    """Strictly load lines of CSV exports into the table ``staging_sales``, replacing it.
 
-    Rejected files and their first bad line go to ``<target>_rejected``.
+    Rejected files and their first bad line replace ``staging_sales_rejected`` with it.
     """
-    rows, rejected = parse_export_lines(read_table(spark, data_dir, "export_text"))
-    rows.write.mode("overwrite").parquet(target)
-    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
-    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
-
+    rows, rejected = parse_export_lines(export_text)
+    store.commit({"staging_sales": store.write(rows, "staging_sales"), "staging_sales_rejected": store.write(rejected, "staging_sales_rejected")})
+    return store.read("staging_sales")
 
-def load_export_files(spark: SparkSession, paths: str | list[str], target: str) -> tuple[int, DataFrame]:
-    """Strictly load CSV export files from storage into the staging_sales table at ``target``.
 
-    Files are read whole to keep exact line numbers, then parsed like
-    ``export_text`` rows; rejected files and their first bad line go to
-    ``<target>_rejected``.
-    """
-    rows, rejected = parse_export_lines(read_export_files(spark, paths))
-    rows.write.mode("overwrite").parquet(target)
-    rejected.write.mode("overwrite").parquet(f"{target}_rejected")
-    return spark.read.parquet(target).count(), spark.read.parquet(f"{target}_rejected")
+def export_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports into the staging table, and return its rows: those of accepted files."""
+    return load_exports(read_table(spark, data_dir, "export_text"), TableStore(spark, job_folder(spark, "export_csv_load")))
 
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,8 +512,8 @@ def run_landed_stream(spark: SparkSession, data_dir: str, results: tuple[str, ..
     stream = landed_stream.LandedStream(spark, f"{folder}/landing", f"{folder}/stream", results)
     after = None
     for until in [*load_cutoffs(landed, (0.5,)), None]:
-        wave = landed if after is None else landed.where(F.col("loaded_at") > F.lit(after))
-        wave = wave if until is None else wave.where(F.col("loaded_at") <= F.lit(until))
+        wave = landed if after is None else landed.where(F.col("loaded_at") > moment(after))
+        wave = wave if until is None else wave.where(F.col("loaded_at") <= moment(until))
         wave.write.mode("append").parquet(stream.landing_dir)
         stream.start().awaitTermination()
         after = until
@@ -532,7 +570,9 @@ def kpi_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     job = incremental.IncrementalDailyKpis(spark, job_folder(spark, "kpi_daily_incremental", fresh=True))
     for cutoff in [*load_cutoffs(landed), None, None]:
         job.run(landed, until=cutoff)
-    return job.table()
+    table = job.table()
+    # Without any load there is no stored table yet.
+    return build_kpi_daily(build_fact_sales_star(stage_lines(job.raw.current()))) if table is None else table
 
 
 def customer_country_history_merge(
@@ -541,7 +581,7 @@ def customer_country_history_merge(
     """Merge the lines loaded after a time into the stored customer country history."""
     stored = StoredCountryHistory(spark, job_folder(spark, "country_history", fresh=True))
     stored.replace(read_table(spark, data_dir, "country_history"))
-    landed = landed_lines(spark, data_dir).where(F.col("loaded_at") > F.lit(loaded_after).cast("timestamp_ntz"))
+    landed = landed_lines(spark, data_dir).where(F.col("loaded_at") > moment(loaded_after))
     stored.merge(stage_lines(current_raw_lines(landed, HISTORY_COLUMNS)))
     return stored.current().withColumn("is_current", F.col("valid_to").isNull())
 

@@ -2,16 +2,16 @@
 
 A check is a DataFrame of violations; it passes when it is empty.  The
 report runs the warehouse's 23 declared tests (10 not-null, 6 unique,
-7 relationships) and returns one row per test.  Each test is one
-aggregate over one model, so the report is a union of small jobs that all
-scan stored tables.
+7 relationships) and returns one row per test.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NOT_NULL_TESTS = [
@@ -46,12 +46,31 @@ RELATIONSHIP_TESTS = [
 ]
 ORPHAN_DETAIL = [t for t in RELATIONSHIP_TESTS if t[0] != "dim_invoice"]
 
-REPORT_SCHEMA = "table_name string, column_name string, check string, failures bigint, status string"
 
 
-def null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows in which ``column`` is NULL."""
-    return df.where(F.col(column).isNull())
+@dataclass(frozen=True)
+class DataTest:
+    """A declared test of one column; a relationship also names its parent."""
+
+    table: str
+    column: str
+    check: str
+    parent: str | None = None
+    parent_column: str | None = None
+
+    @property
+    def tables(self) -> set[str]:
+        """The tables that the test reads."""
+        return {self.table} | ({self.parent} if self.parent else set())
+
+
+TESTS = [
+    *[DataTest(table, column, "not_null") for table, column in NOT_NULL_TESTS],
+    *[DataTest(table, column, "unique") for table, column in UNIQUE_TESTS],
+    *[DataTest(table, column, "relationships", *parent) for table, column, *parent in RELATIONSHIP_TESTS],
+]
+#: Key columns with another name than the key they hold.
+KEYS = {"date_day": "sales_date"}
 
 
 def repeated_values(df: DataFrame, column: str) -> DataFrame:
@@ -74,63 +93,50 @@ def orphan_keys(child: DataFrame, column: str, parent: DataFrame, parent_column:
     return child.join(keys, F.col(column) == F.col("_parent_key"), "left_anti")
 
 
-def _result(table: str, column: str, check: str, failures: DataFrame) -> DataFrame:
-    number = F.coalesce(F.sum("lines"), F.lit(0)) if "lines" in failures.columns else F.count(F.lit(1))
-    counted = failures.agg(number.alias("failures"))
-    return counted.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check"),
-        F.col("failures").cast("bigint").alias("failures"),
-        F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail")).alias("status"),
-    )
+def _key_counts(table: str, df: DataFrame, column: str) -> DataFrame:
+    """Rows of a table for each value of a key column, NULL included."""
+    return df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")).select(F.lit(table).alias("table"), "value", "n")
 
 
-def _error(table: str, column: str, check: str, like: DataFrame) -> DataFrame:
-    """A test that cannot run because its column does not exist."""
-    one = like.agg(F.count(F.lit(1)).alias("n"))
-    return one.select(
-        F.lit(table).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(check).alias("check"),
-        F.lit(None).cast("bigint").alias("failures"),
-        F.lit("error").alias("status"),
-    )
+def _failures(test: DataTest) -> Column:
+    """A test's failures, from one row for each key value with every table's number of rows."""
+    n, known = F.col(f"n.{test.table}"), F.col("value").isNotNull()
+    if test.check == "not_null":
+        return F.sum(F.when(~known, n))
+    if test.check == "unique":
+        return F.count_if(known & (n > 1))
+    return F.sum(F.when(known & F.col(f"n.{test.parent}").isNull(), n))
 
 
-def quality_report(model: Callable[[str], DataFrame] | Mapping[str, DataFrame]) -> DataFrame:
-    """Run the 23 declared tests; one row per test with failures and status.
+def run_tests(tests: Iterable[DataTest], model: Callable[[str], DataFrame]) -> DataFrame:
+    """Run data tests; one row per test with failures and status.
 
-    ``model`` gives a model's DataFrame by name (preferably a stored table).
-    A test on a column its table does not have reports status 'error' and
-    NULL failures instead of failing the whole report.
+    Tests on the same key, such as all on stock codes, are answered together: every table
+    is reduced to its rows per key value, and these counts meet in one aggregate.  A test on
+    a column its table does not have reports status 'error' and NULL failures.
     """
-    get = model.__getitem__ if isinstance(model, Mapping) else model
-    parts: list[DataFrame] = []
-    for table, column in NOT_NULL_TESTS:
-        df = get(table)
-        if column in df.columns:
-            parts.append(_result(table, column, "not_null", null_rows(df, column)))
-        else:
-            parts.append(_error(table, column, "not_null", df))
-    for table, column in UNIQUE_TESTS:
-        df = get(table)
-        if column in df.columns:
-            parts.append(_result(table, column, "unique", repeated_values(df, column)))
-        else:
-            parts.append(_error(table, column, "unique", df))
-    for child, column, parent, parent_column in RELATIONSHIP_TESTS:
-        df = get(child)
-        if column in df.columns:
-            parts.append(
-                _result(child, column, "relationships", orphan_keys(df, column, get(parent), parent_column))
-            )
+    by_key: dict[str, list[DataTest]] = {}
+    for test in tests:
+        found = test.column in model(test.table).columns
+        by_key.setdefault(KEYS.get(test.column, test.column) if found else "", []).append(test)
+    parts = []
+    for key, group in by_key.items():
+        columns = dict.fromkeys((t.table, t.column) for t in group) | dict.fromkeys((t.parent, t.parent_column) for t in group if t.parent)
+        if key:
+            counts = reduce(DataFrame.unionByName, [_key_counts(table, model(table), column) for table, column in columns])
+            per_value = counts.groupBy("value").agg(F.struct(*[F.sum(F.when(F.col("table") == t, F.col("n"))).alias(t) for t, _ in columns]).alias("n"))
+            found = per_value.agg(*[F.coalesce(_failures(t), F.lit(0)).cast("bigint").alias(str(k)) for k, t in enumerate(group)])
         else:
-            parts.append(_error(child, column, "relationships", df))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+            found = model(group[0].table).sparkSession.range(1).select(*[F.lit(None).cast("bigint").alias(str(k)) for k in range(len(group))])
+        rows = [F.struct(F.lit(t.table).alias("table_name"), F.lit(t.column).alias("column_name"), F.lit(t.check).alias("check"), F.col(str(k)).alias("failures")) for k, t in enumerate(group)]
+        parts.append(found.select(F.inline(F.array(*rows))))
+    status = F.when(F.col("failures").isNull(), "error").when(F.col("failures") == 0, "pass").otherwise("fail")
+    return reduce(DataFrame.unionByName, parts).withColumn("status", status)
+
+
+def quality_report(model: Callable[[str], DataFrame] | Mapping[str, DataFrame]) -> DataFrame:
+    """Run the 23 declared tests; ``model`` gives a model's DataFrame by name (preferably a stored table)."""
+    return run_tests(TESTS, model.__getitem__ if isinstance(model, Mapping) else model)
 
 
 def _as_text(c):
