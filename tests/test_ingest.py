@@ -179,7 +179,7 @@ def test_export_files_round_trip(spark, scratch):
     for name, lines in by_file.items():
         with open(os.path.join(scratch, name), "w", encoding="utf-8", newline="") as out:
             out.write("\n".join(line for _, line in sorted(lines)) + "\n")
-    read_back = read_export_files(spark, scratch)
+    read_back = read_export_files(spark, scratch, f"{scratch}/lines")
     assert sorted(map(tuple, read_back.collect())) == sorted(map(tuple, text.collect()))
     rows, rejected = parse_export_lines(read_back)
     expected_rows, expected_rejected = parse_export_lines(text)

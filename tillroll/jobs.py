@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import moment
-from tillroll.plans import analytics, audit, baskets, exports, margins, measures, predictive, quality
+from tillroll.plans import analytics, audit, baskets, exports, follow_on, margins, measures, predictive, quality, restatements
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, build_kpi_weekly, stage_lines
-from tillroll.sources.csv_export import parse_export_lines
+from tillroll.sources.csv_export import parse_export_lines, read_export_files, write_export_file
 from tillroll.sources.workbook import parse_workbooks
 from tillroll.plans.incremental_warehouse import IncrementalWarehouse
 from tillroll.plans.warehouse import LANDED_RAW, MODELS, RAW_LAYER, Warehouse, refresh_report
@@ -27,7 +27,7 @@ from tillroll.storage import TableStore
 from tillroll.streaming import incremental, landed_stream
 from tillroll.streaming.country_history import StoredCountryHistory
 from tillroll.plans.models import SalesModels
-from tillroll.sources.landed import LANDED_COLUMNS, current_raw_lines, read_table
+from tillroll.sources.landed import LANDED_COLUMNS, ROW_KEY, current_raw_lines, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -136,7 +136,7 @@ def sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grand totals of the ten base dashboard measures."""
-    return measures.measures_total(sales_models(spark, data_dir).fact_sales_star)
+    return measures.measures_total(staged_models(spark, data_dir).fact_sales_star)
 
 
 def measures_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,6 +487,26 @@ def export_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_exports(read_table(spark, data_dir, "export_text"), TableStore(spark, job_folder(spark, "export_csv_load")))
 
 
+def sales_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all sales lines as one CSV file, load it strictly into the staging table and return its rows.
+
+    Lines whose price doesn't fit the format are left out, and stored as ``left_out``.
+    """
+    folder = job_folder(spark, "sales_csv_export", fresh=True)
+    lines = stage_lines(current_raw_lines(landed_lines(spark, data_dir)), keep=ROW_KEY)
+    directory = exports.export_customer_directory(export_rows(spark, data_dir))
+    store = TableStore(spark, job_folder(spark, "sales_csv_staging"))
+    found = exports.sales_export(lines, directory, read_table(spark, data_dir, "country_names"))
+    written = store.write(found, "exported")
+    found = store.written(written)
+    fits = F.coalesce(F.abs("unit_price") < 100_000_000, F.lit(True))
+    left_out = {"left_out": store.write(found.where(~fits), "left_out")}
+    path = write_export_file(found.where(fits), [F.asc(c) for c in ROW_KEY], f"{folder}/file")
+    rows = load_exports(read_export_files(spark, path, f"{folder}/lines"), store)
+    store.commit(left_out)
+    return rows.drop("file_name")
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice totals of the workbook lines against the CSV exports."""
     return exports.reconcile_sources(sales_models(spark, data_dir).stg_sales, export_rows(spark, data_dir))
@@ -601,6 +621,14 @@ def category_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.category_margin_monthly(star, read_table(spark, data_dir, "product_costs"))
 
 
+# ------------------------------------------------------------------ restatements
+
+
+def month_close_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's orders, units and revenue changed from one month-end closing to the next."""
+    return restatements.month_close_restatements(landed_lines(spark, data_dir))
+
+
 # ------------------------------------------------------------------ baskets and heavy hitters
 
 
@@ -629,6 +657,12 @@ def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_affinity_groups(basket_pair_counts(spark, data_dir))
 
 
+def follow_on_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that at least 1% of customers buy on a day after their first purchase of another."""
+    m = staged_models(spark, data_dir, descriptions=True)
+    return follow_on.follow_on_purchases(m.fact_sales_star, m.dim_products, job_folder(spark, "follow_on", fresh=True))
+
+
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products on at least 0.5% of valid sales lines, counted in bounded memory."""
     lines = sales_models(spark, data_dir).valid_sales.select("stock_code")

@@ -30,16 +30,34 @@ BASE_MEASURES = [
 ]
 
 
-def base_aggregates() -> list[Column]:
-    """Additive and distinct-count parts of the base measures."""
-    return [
-        F.sum("line_amount").alias("revenue"),
+def order_rows(star: DataFrame, *by: str) -> DataFrame:
+    """One row for each ``by`` group, invoice and customer: its revenue, units and whether a line is cancelled.
+
+    Orders and customers can be counted here just as well as in the lines, of which an
+    invoice has many.
+    """
+    return star.groupBy(*by, "invoice_no", "customer_id").agg(
+        F.sum("line_amount").alias("revenue"), F.sum("quantity").alias("units"), F.bool_or("is_cancelled").alias("is_cancelled")
+    )
+
+
+def _measures_of(orders: DataFrame, codes: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The base measures per group, from ``order_rows`` and any rows that hold the groups' stock codes.
+
+    Counting all four keys in one aggregate over the lines would copy every line for each of
+    them.  Here the lines are only grouped, and the two results are stacked and folded.
+    """
+    figures = orders.groupBy(*by).agg(
+        F.sum("revenue").alias("revenue"),
         F.count_distinct("invoice_no").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count_distinct("stock_code").alias("products"),
+        F.sum("units").cast("bigint").alias("units"),
         F.count_distinct(F.when(F.col("is_cancelled"), F.col("invoice_no"))).alias("cancelled_orders"),
-    ]
+    )
+    products = codes.select(*by, "stock_code").distinct().groupBy(*by).agg(F.count("stock_code").alias("products"))
+    stacked = figures.unionByName(products, allowMissingColumns=True)
+    parts = ["revenue", "orders", "customers", "units", "products", "cancelled_orders"]
+    return with_ratios(stacked.groupBy(*by).agg(*[F.max(c).alias(c) for c in parts])).select(*by, *BASE_MEASURES)
 
 
 def with_ratios(df: DataFrame) -> DataFrame:
@@ -60,8 +78,7 @@ def with_ratios(df: DataFrame) -> DataFrame:
 
 def measures_over(star: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ten base measures per ``by`` group (grand total when ``by`` is empty)."""
-    grouped = star.groupBy(*by).agg(*base_aggregates()) if by else star.agg(*base_aggregates())
-    return with_ratios(grouped).select(*by, *BASE_MEASURES)
+    return _measures_of(order_rows(star, *by), star, by)
 
 
 def measures_total(star: DataFrame) -> DataFrame:
@@ -138,7 +155,7 @@ def measures_by_month(star: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def with_invoice_country(star: DataFrame, dim_invoice: DataFrame) -> DataFrame:
-    """Replace each line's country by its invoice's country (NULL when none)."""
+    """Give each row its invoice's country, in place of its own if it has one (NULL when none)."""
     invoices = dim_invoice.select("invoice_no", F.col("country").alias("invoice_country"))
     return (
         star.join(invoices, "invoice_no", "left")
@@ -148,9 +165,14 @@ def with_invoice_country(star: DataFrame, dim_invoice: DataFrame) -> DataFrame:
 
 
 def measures_by_country_month(star: DataFrame, dim_invoice: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Measures per (invoice country, month) with previous-month revenue and change."""
-    lines = _with_month(with_invoice_country(star, dim_invoice))
-    monthly = measures_over(lines, ["country", "year_month"])
+    """Measures per (invoice country, month) with previous-month revenue and change.
+
+    The country is looked up for orders and for their distinct products, not for lines.
+    """
+    lines = _with_month(star)
+    orders = with_invoice_country(order_rows(lines, "year_month"), dim_invoice)
+    codes = with_invoice_country(lines.select("year_month", "invoice_no", "stock_code").distinct(), dim_invoice)
+    monthly = _measures_of(orders, codes, ["country", "year_month"])
     out = month_over_month(monthly, ["country"], calendar_months(dim_date))
     return out.select("country", "year_month", *BASE_MEASURES, "revenue_prev_month", "revenue_mom")
 
