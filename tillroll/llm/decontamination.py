@@ -1,7 +1,7 @@
 """Benchmark decontamination by pigeonhole edit matching.
 
 A benchmark item counts as leaked into a document when some passage of the document is at
-most ``budget`` edits away from it.  Cut the item into ``budget + 1`` pieces: however the
+most ``budget`` edits away from it; short items must stand there exactly, as whole words.  Cut the item into ``budget + 1`` pieces: however the
 edits fall, one piece stays whole.  An Aho-Corasick automaton over the pieces of all items
 finds exact piece hits in one pass over a document, and Myers' bit-parallel distance checks
 the passage around each hit.  Case and the kind of white space don't matter.
@@ -30,7 +30,7 @@ class Matching:
 
     #: Edits allowed for each hundred characters of an item.
     edits_per_100: int = 8
-    #: Shorter items are phrases that ordinary texts hold too; they aren't looked for.
+    #: Shorter items count only where they stand as whole words and without any edit.
     least_chars: int = 30
     #: Benchmark characters in one block.
     block_chars: int = 8_000_000
@@ -78,12 +78,17 @@ class PassageFinder:
 
     def __init__(self, items: Iterable[tuple[int, str]], matching: Matching = Matching()):
         self.items: list[tuple[int, str, int]] = []
+        self._short: set[int] = set()
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             folded = fold(text)
-            if len(folded.strip()) < matching.least_chars:
+            if not folded.strip():
                 continue
-            n, budget = len(folded), len(folded) * matching.edits_per_100 // 100
+            if len(folded.strip()) < matching.least_chars:
+                folded = folded.strip()
+                self._short.add(len(self.items))
+            n = len(folded)
+            budget = 0 if len(self.items) in self._short else n * matching.edits_per_100 // 100
             edges = [n * k // (budget + 1) for k in range(budget + 2)]
             for a, b in zip(edges, edges[1:]):
                 pieces.setdefault(folded[a:b], []).append((len(self.items), b))
@@ -105,6 +110,12 @@ class PassageFinder:
         out = []
         for item, starts in hits.items():
             item_id, pattern, budget = self.items[item]
+            if item in self._short:
+                end_of = ((at, at + len(pattern)) for at in sorted(starts))
+                found = next(((a, b) for a, b in end_of if not any(map(str.isalnum, folded[a - 1 : a] + folded[b : b + 1]))), None)
+                if found:
+                    out.append((item_id, 0, *found))
+                continue
             best = None
             for low, high in self._windows(sorted(starts), len(pattern), budget):
                 low = max(0, low)
@@ -168,7 +179,11 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, matching: Matching =
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text_col: str = "text", item_col: str = "item_id") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text holds no benchmark item."""
+    """The rows of ``docs``, with all their columns, whose text holds no benchmark item.
+
+    NULL and empty texts hold none and stay, repeated rows share one fate, and an empty
+    benchmark drops nothing.  Benchmark items without text are not looked for.
+    """
 
     def without(docs: DataFrame, block: list[tuple[int, str]]) -> DataFrame:
         shared = docs.sparkSession.sparkContext.broadcast(block)

@@ -143,7 +143,10 @@ def _scorer(weights: np.ndarray):
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, least: float = 0.7, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more.
+
+    NULL and empty texts score as ones without words, and repeated rows share one fate.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

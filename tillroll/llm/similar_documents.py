@@ -367,12 +367,17 @@ def near_duplicates(docs: DataFrame, folder: str, id_col: str = "doc_id", text_c
         step, few = step + 1, few * 8
 
     grouped = sets_of.groupBy("node").agg(F.min("doc_id").alias("first_id")).join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    least = grouped.groupBy("part").agg(F.min("first_id").alias("component_id"))
+    # Stored before the join, so that a component with a large share of the rows can be split there.
+    grouped = _stored(grouped, f"{folder}/grouped")
+    least = _stored(grouped.groupBy("part").agg(F.min("first_id").alias("component_id")), f"{folder}/least")
     named = grouped.join(least, "part").select("node", "component_id")
     return sets_of.join(named, "node", "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, folder: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document (the smallest id) of each group of near duplicates."""
+    """``docs`` with one document (the smallest id) of each group of near duplicates.
+
+    Documents without words and rows without an id stay; of a kept document's repeated rows, all do.
+    """
     groups = near_duplicates(docs, folder, id_col, text_col)
     return docs.join(groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)), id_col, "left_anti")

@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import schema_of
@@ -105,9 +105,19 @@ def _shared(name: str) -> WordEncoder:
     return WordEncoder(SparkFiles.get(name))
 
 
-def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder given as a path or URI."""
-    return fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else f"file://{os.path.abspath(folder)}")
+def shared_uri(spark: SparkSession, folder: str) -> str:
+    """The URI of a folder; one without a scheme lies on Spark's default file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system that a URI names, and the path there."""
+    parts = urlsplit(uri)
+    if parts.scheme == "file":
+        return fs.LocalFileSystem(), parts.path
+    # Hadoop's clients for S3 have schemes of their own.
+    return fs.FileSystem.from_uri(uri.replace(parts.scheme, "s3", 1) if parts.scheme in ("s3a", "s3n") else uri)
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,7 +129,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     executors share.
     """
     spark = docs.sparkSession
-    name = ship_file(docs, tokenizer_file)
+    name, folder = ship_file(docs, tokenizer_file), shared_uri(spark, folder)
     schema = schema_of(SHARDS)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +164,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
 
 
 def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
-    """Per document, what the files hold: start in the data set, length and CRC-32 of its 32-bit ids."""
+    """Per document, what the files hold: start in the data set, length and CRC-32 of its 32-bit ids.
+
+    Every entry of the files gives a row, repeated ids included; without shards there are none.
+    """
+    folder = shared_uri(shards.sparkSession, folder)
     schema = schema_of("doc_id long, start long, n_tokens long, ids_crc32 long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
