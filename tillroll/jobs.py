@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import moment
-from tillroll.plans import analytics, audit, baskets, exports, follow_on, margins, measures, predictive, quality, restatements
+from tillroll.plans import analytics, audit, baskets, exports, follow_on, margins, measures, predictive, quality, restatements, retention
 from tillroll.operators.heavy_hitters import heavy_hitters
 from tillroll.plans.models import build_fact_sales_star, build_kpi_daily, build_kpi_weekly, stage_lines
 from tillroll.sources.csv_export import parse_export_lines, read_export_files, write_export_file
@@ -621,6 +621,20 @@ def category_margin_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return margins.category_margin_monthly(star, read_table(spark, data_dir, "product_costs"))
 
 
+# ------------------------------------------------------------------ customer data
+
+
+def customer_data_retention(spark: SparkSession, data_dir: str, before: dt.datetime = dt.datetime(2022, 1, 1)) -> DataFrame:
+    """Anonymise customers whose last sale lies before a time in all stored tables, and rebuild the warehouse."""
+    folder = job_folder(spark, "retention", fresh=True)
+    store = TableStore(spark, f"{folder}/tables")
+    store.commit({name: store.write(read_table(spark, data_dir, name), name) for name in retention.TABLES if name != "staging_sales"})
+    load_exports(read_table(spark, data_dir, "export_text"), store)
+    report = retention.apply_retention(store, before)
+    Warehouse(spark, f"{folder}/warehouse", register_catalog=False).refresh(SalesModels.from_landed(store.read("retail_lines")))
+    return report
+
+
 # ------------------------------------------------------------------ restatements
 
 

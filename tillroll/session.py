@@ -11,6 +11,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tillroll.storage import remove_folder
+
+#: Folders with a random name that this process gave to jobs.
+_fresh_folders: set[str] = set()
+
 # Settings a production session should carry; tests and the command line use them too.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,5 +71,18 @@ def job_folder(spark: SparkSession, purpose: str, fresh: bool = False) -> str:
     With ``fresh`` the folder name carries a random suffix, so a run never
     reuses or overwrites files of another run.
     """
-    suffix = f"-{uuid.uuid4().hex[:12]}" if fresh else ""
-    return f"{shared_root(spark)}/tillroll/{purpose}{suffix}"
+    if not fresh:
+        return f"{shared_root(spark)}/tillroll/{purpose}"
+    folder = f"{shared_root(spark)}/tillroll/{purpose}-{uuid.uuid4().hex[:12]}"
+    _fresh_folders.add(folder)
+    return folder
+
+
+def remove_job_folders(spark: SparkSession) -> None:
+    """Remove the folders that jobs of this process made for single runs.
+
+    Call it once the jobs' results are read or written elsewhere: until then they may still
+    be read from there.  Folders without a random name, such as the warehouse, stay.
+    """
+    while _fresh_folders:
+        remove_folder(spark, _fresh_folders.pop())
