@@ -391,8 +391,26 @@ def customer_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slowly changing history of customer countries."""
-    return analytics.customer_country_history(sales_models(spark, data_dir).stg_sales)
+    """Slowly changing history of customer countries, stored and brought up to date by each wave of loads.
+
+    A wave's lines, and those that its reloaded files held before, name the customers whose
+    versions are computed again; all others stay as stored.
+    """
+    landed = landed_lines(spark, data_dir)
+    store = TableStore(spark, job_folder(spark, "customer_country_history", fresh=True))
+    before, after = None, None
+    for until in [*load_cutoffs(landed, (0.5,)), None]:
+        known = landed if until is None else landed.where(F.col("loaded_at") <= moment(until))
+        lines = stage_lines(current_raw_lines(known, HISTORY_COLUMNS), keep=("source_file",))
+        if before is None:
+            history = analytics.customer_country_history(lines)
+        else:
+            files = known.where(F.col("loaded_at") > moment(after)).select("source_file").distinct()
+            changed = lines.unionByName(before).join(files, "source_file", "left_semi")
+            history = analytics.merge_country_history(store.read("history"), lines, changed)
+        store.replace(history, "history")
+        before, after = lines, until
+    return store.read("history")
 
 
 def customer_interpurchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -647,8 +665,11 @@ def month_close_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets, stored once: mining counts them and then passes over them several times."""
     m = staged_models(spark, data_dir, descriptions=True)
-    return baskets.baskets(m.fact_sales_star, m.dim_products)
+    folder = job_folder(spark, "baskets", fresh=True)
+    baskets.baskets(m.fact_sales_star, m.dim_products).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:

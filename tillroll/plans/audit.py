@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,61 +23,26 @@ def _render(c: Column, name: str) -> Column:
 def raw_column_profile(landed: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct count and min/max per business column.
 
-    One aggregate computes every column's figures; min and max compare in
-    the column's own type (numbers numerically, text in binary order) and
-    are rendered as text afterwards.  The single-row result is unpivoted
-    with ``stack``.
+    Each column is read and grouped by itself, and all its figures follow from its distinct
+    values and their counts.  Min and max compare in the column's own type (numbers
+    numerically, text in binary order) and are rendered as text afterwards.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name in BUSINESS_COLUMNS:
-        c = F.col(name)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{name}__nulls"),
-            (F.count_if(F.trim(c) == F.lit("")) if name in TEXT_COLUMNS else F.lit(0).cast("bigint")).alias(
-                f"{name}__blanks"
-            ),
-            F.count_distinct(c).alias(f"{name}__distinct"),
-            _render(F.min(c), name).alias(f"{name}__min"),
-            _render(F.max(c), name).alias(f"{name}__max"),
-        ]
-    wide = landed.select(*BUSINESS_COLUMNS).agg(*aggs)
-    pieces = []
-    for name in BUSINESS_COLUMNS:
-        pieces += [
-            F.lit(name),
-            F.col(f"{name}__nulls"),
-            F.col(f"{name}__blanks").cast("bigint"),
-            F.col(f"{name}__distinct"),
-            F.col(f"{name}__min"),
-            F.col(f"{name}__max"),
-        ]
-    long = wide.select(
-        "rows",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        pieces[i].alias("column_name"),
-                        pieces[i + 1].alias("nulls"),
-                        pieces[i + 2].alias("blanks"),
-                        pieces[i + 3].alias("distinct_values"),
-                        pieces[i + 4].alias("min_value"),
-                        pieces[i + 5].alias("max_value"),
-                    )
-                    for i in range(0, len(pieces), 6)
-                ]
-            )
-        ),
-    )
-    return long.select(
-        "column_name",
-        F.col("rows").cast("bigint").alias("rows"),
-        "nulls",
-        "blanks",
-        "distinct_values",
-        "min_value",
-        "max_value",
-    )
+
+    def profile(name: str) -> DataFrame:
+        values = landed.groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        blank = F.trim("value") == "" if name in TEXT_COLUMNS else F.lit(False)
+        rows, nulls, blanks = (F.coalesce(F.sum(n), F.lit(0)) for n in ("n", F.when(F.col("value").isNull(), F.col("n")), F.when(blank, F.col("n"))))
+        return values.agg(
+            F.lit(name).alias("column_name"),
+            rows.alias("rows"),
+            nulls.alias("nulls"),
+            blanks.alias("blanks"),
+            F.count("value").alias("distinct_values"),
+            _render(F.min("value"), name).alias("min_value"),
+            _render(F.max("value"), name).alias("max_value"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, BUSINESS_COLUMNS))
 
 
 def duplicate_line_report(raw_current: DataFrame) -> DataFrame:

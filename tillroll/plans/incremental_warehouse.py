@@ -132,6 +132,7 @@ class IncrementalWarehouse:
         written = {"loads": self.store.write(newer.select("source_file", "loaded_at", F.lit(run).alias("run")), "loads/new")}
         new = self.store.written(written["loads"])
         if new.isEmpty():
+            self.store.remove_uncommitted()
             return self.report_without_changes()
         written["loads"] = self.store.write(applied.join(new, "source_file", "left_anti").unionByName(new), "loads")
         loads = self.store.written(written["loads"])
@@ -173,6 +174,7 @@ class IncrementalWarehouse:
         report = counts.select("model", was.alias("rows_before"), (was + F.col("rows_added") - F.col("rows_removed")).alias("rows_after"), "rows_added", "rows_removed")
         written["report"] = self.store.write(report, "report")
         self.store.commit(written)
+        self.store.remove_uncommitted()
         return self.store.written(written["report"])
 
     def _rebuild(self, name: str, keys: DataFrame, loads: DataFrame, written: dict[str, str]) -> tuple[str, DataFrame]:
