@@ -7,9 +7,11 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repetition, similar_documents, token_counts, token_files
+from tillroll.llm import byte_bpe, decontamination, personal_data, quality_model, repeated_bytes, repeats, repetition, similar_documents, token_counts, token_files
 from tillroll.session import job_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -150,3 +152,16 @@ def test_pipeline_stages_take_effect(spark, corpus_pipeline, scratch):
     assert set(private) == set(leaks) and "someone@" not in private[82] and private[0] == texts[0]
     final = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in final.collect()} == set(private)
+
+
+def test_suffixes_with_one_common_beginning_spread_over_partitions(spark):
+    r = random.Random(11)
+    texts = ["".join("a" * r.randint(6, 12) + r.choice("bcdefgh") for _ in range(60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    cuts = repeated_bytes.splitters(docs, 100, 8, share=1.0)
+    rows = repeats.find_anchors(docs, lambda data: np.frombuffer(data, np.uint8), 100, repeated_bytes.LEADING, 8, cuts)
+    sizes = {row["part"]: row["count"] for row in rows.groupBy("part").count().collect()}
+    hot = rows.groupBy("lead").agg(F.count("*").alias("n"), F.count_distinct("part").alias("parts")).orderBy(F.desc("n")).first()
+    assert hot["parts"] > 2 and hot["n"] > rows.count() / 3
+    assert len(sizes) == 8 and max(sizes.values()) < 2 * rows.count() / 8
+    assert rows.groupBy("key").agg(F.count_distinct("part").alias("parts")).where("parts > 1").isEmpty()

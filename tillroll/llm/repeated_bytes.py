@@ -2,10 +2,11 @@
 
 Sorting a suffix for every byte would move each byte a hundred times.  One suffix in about
 forty is enough: those that start at an anchor, of which every 100-byte string holds one.
-Spark samples splitters from the suffixes' leading bytes and range-partitions them, so each
-partition holds one stretch of the suffix array.  Suffixes sort there by their leading bytes,
-then by hashes of what follows, and each is compared with its neighbours.  Equal suffixes
-always share a partition.  ``tillroll.llm.repeats`` has the search.
+Spark samples splitters and range-partitions the suffixes, so each partition holds one stretch
+of the suffix array.  Splitters cut by leading bytes and then by a hash of what follows, so the
+many suffixes that begin with one common word spread over several partitions.  Suffixes sort
+there in the same way, and each is compared with its neighbours.  Equal suffixes always share
+a partition.  ``tillroll.llm.repeats`` has the search.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ def _bytes(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8)
 
 
-def _splitters(texts: DataFrame, length: int, n: int) -> np.ndarray:
-    """Leading bytes that cut a sample of the suffixes into ``n`` equal parts."""
+def splitters(texts: DataFrame, length: int, n: int, share: float = SAMPLED) -> np.ndarray:
+    """Places in the suffixes' order that cut a sample of them into ``n`` equal parts."""
     cuts = [k / n for k in range(1, n)]
-    sample = find_anchors(texts.sample(SAMPLED, 7), _bytes, length, LEADING, 1, np.empty(0, np.int32))
-    return np.unique(np.array(sample.approxQuantile("lead", cuts, 0.2 / n) if cuts else [], np.int32))
+    sample = find_anchors(texts.sample(share, 7), _bytes, length, LEADING, 1, np.empty(0, np.int64)).where("NOT known")
+    place = sample.select((F.col("lead") * F.lit(2.0**32) + F.shiftrightunsigned("key", 32)).alias("place"))
+    return np.unique(np.array(place.approxQuantile("place", cuts, 0.2 / n) if cuts else []).astype(np.int64))
 
 
 def remove_repeated_bytes(docs: DataFrame, folder: str, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -46,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, folder: str, length: int = 100, id_co
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = find_anchors(texts, _bytes, length, LEADING, n, _splitters(texts, length, n))
+    suffixes = find_anchors(texts, _bytes, length, LEADING, n, splitters(texts, length, n))
     ordered = suffixes.repartitionById(n, F.col("part")).sortWithinPartitions("lead", "key", "span", "doc_id", "start")
     found = texts_with_repeats(texts, ordered, _bytes, length, (LONGER,), folder)
 

@@ -125,7 +125,7 @@ class _Occurrences:
         here, before = twice[1:], twice[:-1]
         here = here[(key[here] == key[before]) & (span[here] == span[before]) & ((doc[here] != doc[before]) | (start[here] != start[before]))]
         known[here] = True
-        part = np.zeros(len(key), np.int32) if self.splitters is None else np.searchsorted(self.splitters, lead, "right")
+        part = np.zeros(len(key), np.int32) if self.splitters is None else np.searchsorted(self.splitters, place_in_order(lead, key), "right")
         # Known repeats have nothing left to meet: they travel by a key of their own.
         own = mix(doc[here].astype(np.uint64) ^ mix(start[here].astype(np.uint64)))
         key[here] = own.view(np.int64)
@@ -140,11 +140,16 @@ def leading_bytes(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (four.sum(axis=1) - (1 << 31)).astype(np.int32)
 
 
+def place_in_order(lead: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Where suffixes stand among all: by leading bytes, and by hash among those that share them."""
+    return (lead.astype(np.int64) << 32) | (key.view(np.uint64) >> np.uint64(32)).astype(np.int64)
+
+
 def find_anchors(docs: DataFrame, symbols_of: Callable[[bytes], np.ndarray], length: int, gram: int, n_parts: int = 1, splitters: np.ndarray | None = None) -> DataFrame:
     """Occurrences of all anchors of ``docs`` (``doc_id``, ``text``).
 
-    With ``splitters``, texts are bytes, and ``part`` tells between which of these their
-    leading bytes lie.
+    With ``splitters``, texts are bytes, and ``part`` tells between which of these they stand
+    in the order of ``place_in_order``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
