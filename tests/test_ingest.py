@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.sources.csv_export import EXPORT_SCHEMA, _field_value, parse_export_lines
 from tillroll.sources.jdbc import pinned_column_types
 from tillroll.sources.workbook import _timestamp, parse_workbooks
-from tillroll.sources.xlsx import decode_workbook
+from tillroll.sources.xlsx import decode_files, decode_workbook
 
 HEADER = ",".join(name for name, _ in EXPORT_SCHEMA)
 FULL_HEADERS = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
@@ -257,6 +257,15 @@ def test_xlsx_files_decode_into_typed_lines(spark, scratch):
     assert decoded[("week1.xlsx", "Year sheet", 3)] == ["C1002", "B2", None, "-1", "2021-02-03 10:00:00", "1", None, "France"]
 
 
+def test_sheets_of_one_workbook_are_decoded_by_different_tasks(spark, scratch):
+    # Invented workbook contents.
+    sheets = {f"Year sheet ({k})": [FULL_HEADERS, [str(k), "A1", "Mug", 1, 44230, 1, 1, "UK"]] for k in range(4)}
+    _write_xlsx(f"{scratch}/week.xlsx", sheets)
+    rows = decode_files(spark.read.format("binaryFile").load(scratch).select("path", "content"))
+    tasks = rows.select("sheet_name", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r["task"] for r in tasks}) == 4
+
+
 def test_published_column_types_are_types_that_spark_parses(spark):
     table = spark.createDataFrame([], "day date, name string, amount decimal(38,8), n bigint")
     types = pinned_column_types(table)

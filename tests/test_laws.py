@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 from collections import Counter, defaultdict
@@ -14,6 +15,8 @@ from support import data_dir
 from tillroll import jobs
 from tillroll.plans import baskets, predictive
 from tillroll.plans.measures import with_invoice_country
+from tillroll.plans.models import valid_sales
+from tillroll.session import ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="module")
@@ -236,3 +239,72 @@ def test_recommendations_shape(spark, small):
     for recs in per_customer.values():
         assert sorted(r["rank"] for r in recs) == list(range(1, len(recs) + 1))
         assert len(recs) <= 10 and len({r["stock_code"] for r in recs}) == len(recs)
+
+
+@pytest.fixture(scope="module")
+def history(spark, medium):
+    """Stored star lines and products, from which tests hold back the latest part."""
+    ensure_checkpoint_dir(spark)
+    models = jobs.sales_models(spark, medium)
+    return models.fact_sales_star.checkpoint(), models.dim_products.checkpoint()
+
+
+def test_forecast_beats_repeating_the_last_week(history):
+    star, _ = history
+    weeks = valid_sales(star).groupBy("stock_code", F.date_trunc("week", "sales_date").cast("date").alias("week_start"))
+    units = {(r[0], r[1]): r[2] for r in weeks.agg(F.sum("quantity")).collect()}
+    error = naive = 0
+    for sunday in (dt.date(2023, 2, 26), dt.date(2023, 5, 28), dt.date(2023, 8, 27), dt.date(2023, 11, 26)):
+        for r in predictive.weekly_demand_forecast(star.where(F.col("sales_date") <= F.lit(sunday))).collect():
+            last_week = r["week_start"] - dt.timedelta(7 * r["horizon"])
+            sold = units.get((r["stock_code"], r["week_start"]), 0)
+            error += (r["forecast_units"] - sold) ** 2
+            naive += (units.get((r["stock_code"], last_week), 0) - sold) ** 2
+    assert error < naive
+
+
+def test_lifetime_value_beats_last_years_revenue(history):
+    star, _ = history
+    last = star.agg(F.max("sales_date")).first()[0]
+    cut = last - dt.timedelta(365)
+    predicted = predictive.lifetime_value(star.where(F.col("sales_date") <= F.lit(cut))).collect()
+
+    def revenue(since, until):
+        lines = valid_sales(star).where((F.col("sales_date") > F.lit(since)) & (F.col("sales_date") <= F.lit(until)))
+        return {r[0]: r[1] for r in lines.groupBy("customer_id").agg(F.sum("line_amount").cast("double")).collect()}
+
+    before, after = revenue(cut - dt.timedelta(365), cut), revenue(cut, last)
+    error = sum(abs(r["predicted_revenue_12m"] - after.get(r["customer_id"], 0)) for r in predicted)
+    assert error < sum(abs(before.get(r["customer_id"], 0) - after.get(r["customer_id"], 0)) for r in predicted)
+
+
+def test_recommendations_are_the_best_of_all_products_and_beat_own_favourites(history):
+    star, products = history
+    cut = star.agg(F.max("sales_date")).first()[0] - dt.timedelta(90)
+    known = star.where(F.col("sales_date") <= F.lit(cut))
+    sold = valid_sales(star).join(products.where("is_product"), "stock_code", "left_semi")
+    bought, invoices, later = defaultdict(set), defaultdict(set), defaultdict(set)
+    for customer, code, invoice, day in sold.select("customer_id", "stock_code", "invoice_no", "sales_date").collect():
+        if day > cut:
+            later[customer].add(code)
+        else:
+            bought[customer, code].add(invoice)
+            invoices[customer].add(invoice)
+    times = {pair: len(found - {None}) for pair, found in bought.items()}
+    orders = {customer: len(found - {None}) for customer, found in invoices.items()}
+    popular = Counter()
+    for (_, code), n in times.items():
+        popular[code] += n
+    total = sum(orders.values())
+    got = defaultdict(list)
+    for r in predictive.product_recommendations(known, products).orderBy("customer_id", "rank").collect():
+        got[r["customer_id"]].append(r["score"])
+        got[r["customer_id"], "codes"].append(r["stock_code"])
+    hits = own_hits = 0
+    for customer, n in orders.items():
+        scores = {code: (times.get((customer, code), 0) + 20 * popular[code] / total) / (n + 20) for code in popular}
+        assert got[customer] == pytest.approx(sorted(scores.values(), reverse=True)[:10])
+        favourites = sorted((code for c, code in times if c == customer), key=lambda code: (-times[customer, code], code))[:10]
+        hits += len(later[customer] & set(got[customer, "codes"]))
+        own_hits += len(later[customer] & set(favourites))
+    assert hits > own_hits
