@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from support import data_dir
 from tillroll import jobs
+from tillroll.operators.itemsets import grow_itemsets
 from tillroll.plans import baskets, predictive
 from tillroll.plans.measures import with_invoice_country
 from tillroll.plans.models import valid_sales
@@ -138,6 +139,19 @@ def test_frequent_itemsets_match_brute_force(spark):
         assert r["support"] == pytest.approx(expected[s] / len(basket_sets))
 
 
+def test_itemsets_are_counted_across_tasks_and_batches(spark):
+    basket_df = _made_up_baskets(spark)
+    expected = _brute_force_itemsets([frozenset(r["items"]) for r in basket_df.collect()], 4)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 7)
+    try:
+        got = [(frozenset(r["items"]), r["freq"]) for r in grow_itemsets(basket_df.repartition(3), "items", 4).collect()]
+    finally:
+        spark.conf.set(batch, before)
+    assert len(got) == len(expected) and dict(got) == expected
+
+
 def test_association_rules_from_itemsets(spark):
     basket_df = _made_up_baskets(spark)
     itemsets = {frozenset(r["items"]): r["support"] for r in baskets.frequent_itemsets(basket_df, 0.1).collect()}
