@@ -301,3 +301,14 @@ def test_sheet_rows_without_references_are_counted():
         rows = "".join(f"<row><c><v>{i}</v></c></row>" for i in (7, 8))
         book.writestr("xl/worksheets/sheet1.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
     assert list(decode_workbook(content.getvalue())) == [("S", 1, ["7"]), ("S", 2, ["8"])]
+
+
+def test_lines_of_one_large_file_are_spread_over_tasks(spark):
+    """Made-up lines: one workbook of 20,000 rows, each written twice."""
+    from tillroll.sources.landed import BUSINESS_COLUMNS, current_raw_lines
+
+    rows = spark.range(20_000).selectExpr("'one.xlsx' source_file", "'Lines' sheet_name", "id row_no", "timestamp'2023-01-02' loaded_at", *[f"1 {c}" for c in BUSINESS_COLUMNS])
+    current = current_raw_lines(rows.unionByName(rows))
+    held = [r["count"] for r in current.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(held) == 20_000
+    assert max(held) < 15_000
