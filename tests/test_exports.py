@@ -120,3 +120,18 @@ def test_export_reports(spark):
         assert (row.lines_raw, row.amount_raw, row.lines_export, row.amount_export) == (*(left or (0, None)), *(right or (0, None)))
         assert row.status == ("raw_only" if not right else "export_only" if not left else "match" if left == right else "differ")
     assert not raw and not export
+
+
+def test_records_of_one_large_file_are_typed_by_many_tasks(spark):
+    """Made-up records: one export file of 20,000 equal sales."""
+    record = "I1,P1,,1,2.5000,2023-01-02 10:00:00,7,,,France,France,f,f"
+    text = spark.range(1, 20_001, 1, 4).selectExpr("'one.csv' file_name", "id + 1 line_no", f"'{record}' line")
+    rows, _ = csv_export.parse_export_lines(text)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        held = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(held) == 20_000
+    assert max(held) < 15_000
