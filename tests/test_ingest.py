@@ -303,10 +303,12 @@ def test_sheet_rows_without_references_are_counted():
     assert list(decode_workbook(content.getvalue())) == [("S", 1, ["7"]), ("S", 2, ["8"])]
 
 
-def test_lines_of_one_large_file_are_spread_over_tasks(spark):
+def test_lines_of_one_large_file_are_spread_over_tasks(spark, monkeypatch):
     """Made-up lines: one workbook of 20,000 rows, each written twice."""
+    from tillroll.sources import landed
     from tillroll.sources.landed import BUSINESS_COLUMNS, current_raw_lines
 
+    monkeypatch.setattr(landed, "LINES_PER_TASK", 5_000)
     rows = spark.range(20_000).selectExpr("'one.xlsx' source_file", "'Lines' sheet_name", "id row_no", "timestamp'2023-01-02' loaded_at", *[f"1 {c}" for c in BUSINESS_COLUMNS])
     current = current_raw_lines(rows.unionByName(rows))
     held = [r["count"] for r in current.groupBy(F.spark_partition_id().alias("task")).count().collect()]
