@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
 
 from support import data_dir
 from tillroll import jobs
+from tillroll.plans.baskets import baskets
 from tillroll.plans.warehouse import Warehouse
 
 
@@ -17,6 +20,18 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+@contextmanager
+def _large_tables(spark):
+    """Plan joins as for tables too large to be broadcast by their size."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.fixture(scope="module")
 def folder():
     return data_dir("sf0.001")
@@ -88,3 +103,12 @@ def test_multi_model_jobs_scan_the_landed_table_once(spark, folder):
     df = jobs.measures_by_country_month(spark, folder)
     landed_scans = [line for line in _plan(df).splitlines() if "Scan" in line and "retail_lines" in line]
     assert not landed_scans
+
+
+def test_baskets_never_gather_the_lines_of_a_product(spark):
+    star = spark.createDataFrame([("1", "A", 1), ("1", "B", 2), ("2", "A", 1), ("2", "N", 1)], "invoice_no string, stock_code string, quantity int")
+    products = spark.createDataFrame([("A", True), ("B", True), ("N", False)], "stock_code string, is_product boolean")
+    with _large_tables(spark):
+        found = baskets(star, products)
+        assert "SortMergeJoin" not in _plan(found)
+        assert sorted((r["invoice_no"], r["items"]) for r in found.collect()) == [("1", ["A", "B"]), ("2", ["A"])]
