@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 
 import pytest
 
 from support import data_dir
 from tillroll import jobs
+from tillroll.plans.analytics import merge_country_history
 from tillroll.plans.baskets import baskets
 from tillroll.plans.warehouse import Warehouse
 
@@ -112,3 +114,17 @@ def test_baskets_never_gather_the_lines_of_a_product(spark):
         found = baskets(star, products)
         assert "SortMergeJoin" not in _plan(found)
         assert sorted((r["invoice_no"], r["items"]) for r in found.collect()) == [("1", ["A", "B"]), ("2", ["A"])]
+
+
+def test_country_history_merge_joins_collapsed_lines(spark):
+    lines = spark.createDataFrame(
+        [(1, "2021-01-01", "France")] * 3 + [(1, "2021-01-02", "Spain"), (2, "2021-01-01", "Italy")],
+        "customer_id bigint, invoice_ts string, country string",
+    ).selectExpr("customer_id", "cast(invoice_ts as timestamp_ntz) invoice_ts", "country")
+    stored = spark.createDataFrame(
+        [], "customer_id bigint, version int, country string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean, lines bigint"
+    )
+    with _large_tables(spark):
+        merged = merge_country_history(stored, lines, lines.where("country = 'Spain'"))
+        assert re.search(r"Join LeftSemi.*\n[ :|]*[:+]- Aggregate", _optimized(merged))
+        assert sorted((r["customer_id"], r["version"], r["country"], r["lines"]) for r in merged.collect()) == [(1, 1, "France", 3), (1, 2, "Spain", 1)]
