@@ -314,3 +314,30 @@ def test_lines_of_one_large_file_are_spread_over_tasks(spark, monkeypatch):
     held = [r["count"] for r in current.groupBy(F.spark_partition_id().alias("task")).count().collect()]
     assert sum(held) == 20_000
     assert max(held) < 15_000
+
+
+def test_number_of_tasks_stays_where_lines_are_not_sorted_in_memory(spark):
+    from tillroll.sources.landed import LINES_PER_TASK, MOST_TASKS, tasks_for
+
+    assert tasks_for(spark, 50 * LINES_PER_TASK) == 51
+    assert tasks_for(spark, 540 * LINES_PER_TASK) == MOST_TASKS
+    assert tasks_for(spark, 8000 * LINES_PER_TASK) == 2000
+
+
+def test_invoice_gaps_are_counted_in_many_tasks(spark, scratch, monkeypatch):
+    """Made-up lines: 4,000 invoices of two days and one customer, one invoice of 2,000 customers without days."""
+    from tillroll import jobs
+    from tillroll.sources import landed
+
+    monkeypatch.setattr(landed, "LINES_PER_TASK", 500)
+    columns = ["'Lines' sheet_name", "id row_no", "timestamp'2023-02-01' loaded_at", "'A' stock_code", "'x' product_description", "1L quantity", "1.5BD unit_price", "'Spain' country"]
+    two_days = spark.range(8_000).selectExpr("concat(id % 2, '.xlsx') source_file", *columns, "string(id div 2) invoice_no", "timestamp'2023-01-02' + make_dt_interval(int(id % 2)) invoice_date", "if(id % 2 = 0, 7L, null) customer_id")
+    merged = spark.range(2_000).selectExpr("'branch.xlsx' source_file", *columns, "' M ' invoice_no", "timestamp(null) invoice_date", "id customer_id")
+    two_days.unionByName(two_days).write.parquet(f"{scratch}/retail_lines.parquet")
+    merged.write.parquet(f"{scratch}/branch_lines.parquet")
+    gaps = jobs.invoice_line_gaps(spark, scratch)
+    held = [r["count"] for r in gaps.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(held) == 4_001
+    assert max(held) < 1_000
+    figures = {tuple(r) for r in gaps.drop("invoice_no", "first_day", "last_day").distinct().collect()}
+    assert figures == {(2, 1, 2, 2), (0, 2_000, 2_000, 1)}

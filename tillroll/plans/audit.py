@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.sources.landed import BUSINESS_COLUMNS
@@ -103,24 +103,36 @@ def load_audit(landed: DataFrame, late_after_days: int = 14) -> DataFrame:
     )
 
 
-def invoice_line_gaps(lines: DataFrame) -> DataFrame:
+def invoice_line_gaps(lines: DataFrame, tasks: int) -> DataFrame:
     """Invoices with two or more days or two or more customers, from staged lines with ``source_file``.
 
     Such invoices point to a loader that split a file or merged two invoices.  Lines are first
-    counted per combination of the columns, so the distinct counts see few rows of a long invoice.
+    counted per combination of the columns.  Each combination then gives one row per column with
+    only that column set, so that grouping leaves every distinct value once and a long invoice
+    spreads over many tasks.  ``tasks`` is the number of tasks of each step: ``count_distinct``
+    would leave it to adaptive execution, and its memory would grow with the lines.
     """
-    parts = lines.groupBy("invoice_no", "invoice_day", "customer_id", "source_file").agg(
-        F.count(F.lit(1)).alias("lines")
+    columns = ("invoice_day", "customer_id", "source_file")
+
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(tasks, *keys).groupBy(*keys)
+
+    parts = grouped(lines, "invoice_no", *columns).agg(F.count(F.lit(1)).alias("lines"))
+    single = parts.withColumn("_column", F.explode(F.array(*map(F.lit, columns)))).select(
+        "invoice_no",
+        *[F.when(F.col("_column") == c, F.col(c)).alias(c) for c in columns],
+        F.when(F.col("_column") == columns[0], F.col("lines")).alias("lines"),
     )
+    values = grouped(single, "invoice_no", *columns).agg(F.sum("lines").alias("lines"))
     return (
-        parts.groupBy("invoice_no")
+        grouped(values, "invoice_no")
         .agg(
-            F.count_distinct("invoice_day").alias("days"),
-            F.count_distinct("customer_id").alias("customers"),
+            F.count("invoice_day").alias("days"),
+            F.count("customer_id").alias("customers"),
             F.min("invoice_day").alias("first_day"),
             F.max("invoice_day").alias("last_day"),
             F.sum("lines").alias("lines"),
-            F.count_distinct("source_file").alias("files"),
+            F.count("source_file").alias("files"),
         )
         .where((F.col("days") > 1) | (F.col("customers") > 1))
     )
