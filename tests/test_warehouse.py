@@ -124,6 +124,36 @@ class _Stopping(TableStore):
         super().commit(written)
 
 
+class _Recording(TableStore):
+    """A store that knows which files each table was computed from."""
+
+    def write(self, df, name):
+        self.inputs = getattr(self, "inputs", {}) | {name: " ".join(df.inputFiles())}
+        return super().write(df, name)
+
+
+def test_refresh_reads_the_lines_once_for_tables_by_invoice_and_day(spark, scratch):
+    landed = _landed(spark)
+    # The same invoices on another day, in another country, and with returned, zero and unknown quantities.
+    more = landed.withColumns({
+        "source_file": F.concat("source_file", F.lit("+")),
+        "quantity": F.expr("CASE row_no WHEN 2 THEN -quantity WHEN 3 THEN 0 END"),
+        "invoice_date": F.expr("invoice_date + INTERVAL 30 HOURS"),
+        "country": F.expr("nullif(concat(country, 'X'), 'UKX')"),
+    })
+    landed = landed.unionByName(more)
+    warehouse = Warehouse(spark, scratch, register_catalog=False)
+    warehouse.store = _Recording(spark, scratch)
+    warehouse.refresh(SalesModels.from_landed(landed))
+    expected = SalesModels.from_landed(landed)
+    for spec in MODELS:
+        stored, model = warehouse.stored(spec.name), expected.model(spec.name)
+        assert stored.dtypes == model.dtypes and bag(stored) == bag(model) != Counter(), spec.name
+    lines = ("raw/sales_current", "marts/fact_sales_star")
+    readers = {name for name, files in warehouse.store.inputs.items() if any(table in files for table in lines)}
+    assert readers == {"staging/invoice_days", "marts/fact_sales", "marts/fact_sales_star", "marts/dim_products", "reporting/kpi_product"}
+
+
 def test_new_loads_bring_all_tables_up_to_date(spark, scratch, few_partitions):
     landed, first_day = _landed(spark), dt.datetime(2023, 1, 1)
     assert IncrementalWarehouse(spark, scratch).run(landed.limit(0)).agg(F.sum("rows_after")).first()[0] == 0

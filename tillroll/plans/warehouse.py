@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import quality
-from tillroll.plans.models import SalesModels, build_sales_star, stage_lines
+from tillroll.plans.models import SalesModels, build_invoice_days, build_sales_star, stage_lines
 from tillroll.plans.views import CURRENT_LINES, SALES_STAR, STG_SALES
 from tillroll.sources.landed import current_raw_lines
 from tillroll.storage import TableStore
@@ -48,6 +48,8 @@ MODELS = [
     ModelSpec("sales_star", "reporting", "view", ("fact_sales_star", "dim_products", "dim_invoice", "dim_date")),
 ]
 SPECS = {m.name: m for m in MODELS}
+# Tables that need no single lines, only their totals per invoice and day.
+BY_INVOICE_DAY = ("dim_customers", "dim_invoice", "dim_date", "kpi_daily", "kpi_customer")
 # Tables re-sorted after reading back, because a Parquet scan does not keep row order.
 SORTED_TABLES = {"dim_date": "date_day", "kpi_daily": "sales_date"}
 RAW_LAYER = "raw"
@@ -207,6 +209,8 @@ class Warehouse:
             written[raw] = self.store.write(models.raw_current, raw)
             models.raw_current = self.store.written(written[raw])
             models.replace("stg_sales", stage_lines(models.raw_current))
+        if {"fact_sales_star", *BY_INVOICE_DAY} <= wanted:
+            self._read_invoice_days(models)
         counts: dict[str, int] = {}
         tests, failed, waiting = Counter(), Counter(), list(quality.TESTS) if tested else []
         broken: list[set[str]] = []
@@ -238,6 +242,16 @@ class Warehouse:
             self.publish_views([spec.name for spec in MODELS if spec.kind == "view" and spec.name in counts])
         return {name: (count, tests[name], failed[name]) for name, count in counts.items()}
 
+    def _read_invoice_days(self, models: SalesModels) -> None:
+        """Add up the staged lines once for all models that need only their totals per invoice and day."""
+        days = self.store.written(self.store.write(build_invoice_days(models.stg_sales), "staging/invoice_days"))
+        totals = SalesModels(models.raw_current)
+        totals.replace("stg_sales", days)
+        keyed = days.where("customer_id IS NOT NULL AND invoice_ts IS NOT NULL")
+        totals.replace("fact_sales_star", keyed.withColumnRenamed("invoice_day", "sales_date"))
+        for name in BY_INVOICE_DAY:
+            models.replace(name, totals.model(name))
+
 
 def _sorted(name: str, stored: DataFrame) -> DataFrame:
     return stored.orderBy(SORTED_TABLES[name]) if name in SORTED_TABLES else stored
