@@ -125,12 +125,17 @@ class _Stopping(TableStore):
 
 
 class _Recording(TableStore):
-    """A store that knows which files each table was computed from."""
+    """A store that knows which files each table was computed from, and can hide tables."""
+
+    hidden = ()
 
     def write(self, df, name):
         self.inputs = getattr(self, "inputs", {}) | {name: " ".join(df.inputFiles())}
         return super().write(df, name)
 
+    def path(self, name):
+        return None if name in self.hidden else super().path(name)
+
 
 def test_refresh_reads_the_lines_once_for_tables_by_invoice_and_day(spark, scratch):
     landed = _landed(spark)
@@ -177,5 +182,19 @@ def test_new_loads_bring_all_tables_up_to_date(spark, scratch, few_partitions):
     for name in TABLES:
         old, new = before[name], after[name]
         assert report[name] == (old.total(), new.total(), (new - old).total(), (old - new).total()), name
+    # Later loads with nothing to replace, one of them into a warehouse that never stored totals per invoice and day.
+    grown = landed
+    for file, totals in (("four", True), ("five", False)):
+        more = landed.where("source_file = 'two' OR invoice_no = '1'").withColumns({"source_file": F.lit(file), "loaded_at": F.expr("loaded_at + INTERVAL 9 DAYS")})
+        grown, warehouse = grown.unionByName(more), IncrementalWarehouse(spark, scratch)
+        warehouse.store = _Recording(spark, scratch)
+        warehouse.store.hidden = () if totals else ("invoice_days",)
+        before, report = after, {row.model: tuple(row)[1:] for row in warehouse.run(grown).collect()}
+        after = expected(grown)
+        assert {name: bag(warehouse.table(name)) for name in TABLES} == after
+        assert report == {name: (old.total(), new.total(), (new - old).total(), (old - new).total()) for name, old, new in ((n, before[n], after[n]) for n in TABLES)}
+        lookups = {name: files for name, files in warehouse.store.inputs.items() if name.endswith("_rows") and "/lines/" in files}
+        assert "changes/lines" not in warehouse.store.inputs and set(lookups) == {"changes/dim_products_rows", "changes/kpi_daily_rows", "changes/kpi_product_rows"}
+    landed = grown
     again = IncrementalWarehouse(spark, scratch).run(landed)
     assert all(row.rows_added == row.rows_removed == 0 and row.rows_before == row.rows_after == after[row.model].total() for row in again.collect())

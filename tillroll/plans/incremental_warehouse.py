warehouse_incremental_refresh: read a run's lines once, and only its own

Symptom: a run scanned the landed lines, the stored lines and its own change set again for nearly every table, and grouped all new lines on all columns only to count them.
Evidence: on 4.5 million landed lines the event log showed 302 MB of the 667 MB of shuffle in the two reports, a full second copy of the new lines, and later runs reading every earlier run's lines to find their own.
Fix: a run reads back only its own folder. Where no file is replaced, the new lines are the changes, neither copied nor grouped. Stored totals per invoice and day stand in for the lines when customers, invoices and customer KPIs are computed again. The latest loads, already stored, aren't looked up a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3030 -> 2146 s, shuffle 7.32 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 4.98 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 638 -> 608 MB; at 6 GB of input CPU 15476 -> 10495 s, shuffle 47.16 -> 32.29 GB, spill 20.77 -> 7.59 GB, read 58.70 -> 41.92 GB, longest task 49 -> 49 s, peak JVM execution memory of a task 1854 -> 1175 MB; with hot keys, at 1 GB of input CPU 2939 -> 2154 s, shuffle 7.57 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 5.45 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 608 MB.

@@ -7,7 +7,7 @@ dimension and KPI rows are computed again.  All other rows stay as they are.
 
 Line tables only grow: a run adds its lines to them, and the list of applied loads tells
 which run's lines count for each file.  Dimension and KPI tables are stored anew by each
-run.  A run becomes visible by its one commit, so a run that stops at any write is simply
+run, and so are totals per invoice and day, which stand in for the lines where they suffice.  A run becomes visible by its one commit, so a run that stops at any write is simply
 done again, and each load is applied once.
 """
 
@@ -27,7 +27,9 @@ from tillroll.plans.models import (
     STG_COLUMNS,
     SalesModels,
     build_fact_sales_star,
+    build_invoice_days,
     stage_lines,
+    star_invoice_days,
     valid_sales,
 )
 from tillroll.sources.landed import current_raw_lines
@@ -46,6 +48,9 @@ KEYS = {
 }
 #: Tables of lines, which grow by one folder for each run.
 LINE_TABLES = {"stg_sales": STG_COLUMNS, "fact_sales": FACT_SALES_COLUMNS, "fact_sales_star": STAR_COLUMNS}
+#: Tables whose rows are computed again from the totals per invoice and day.  Days are looked
+#: up in the lines instead, whose files hold few of them each.
+BY_INVOICE_DAY = ("dim_customers", "dim_invoice", "kpi_customer")
 TABLES = ["fact_sales", "fact_sales_star", *KEYS]
 LOADS = "source_file string, loaded_at timestamp_ntz, run string"
 REPORT = "model string, rows_before bigint, rows_after bigint, rows_added bigint, rows_removed bigint"
@@ -106,8 +111,11 @@ class IncrementalWarehouse:
             return self._lines(name, self.applied_loads()).select(*LINE_TABLES[name])
         return self.store.read(name) if self.store.path(name) else self._empty.model(name).limit(0)
 
-    def _write_lines(self, lines: DataFrame, name: str, run: str) -> None:
-        lines.select(*LINE_TABLES[name], "source_file").write.parquet(f"{self.store.root}/lines/{name}/run={run}")
+    def _write_lines(self, lines: DataFrame, name: str, run: str) -> DataFrame:
+        """Add a run's rows to a line table, and read them back from the run's own folder."""
+        folder = f"{self.store.root}/lines/{name}/run={run}"
+        lines.write.parquet(folder)
+        return self.spark.read.schema(lines.schema).parquet(folder)
 
     def report_without_changes(self) -> DataFrame:
         """The report of a run that finds no new load."""
@@ -139,18 +147,22 @@ class IncrementalWarehouse:
 
         # Lines: those of new loads come in, those that their files held before go out.
         rows = landed.join(new, ["source_file", "loaded_at"], "left_semi")
-        self._write_lines(stage_lines(current_raw_lines(rows), keep=("source_file",)), "stg_sales", run)
-        staged = self._lines("stg_sales", new)
-        self._write_lines(staged, "fact_sales", run)
+        current = current_raw_lines(rows, latest=new.select("source_file", "loaded_at"))
+        staged = self._write_lines(stage_lines(current, keep=("source_file",)), "stg_sales", run)
+        self._write_lines(staged.select(*FACT_SALES_COLUMNS, "source_file"), "fact_sales", run)
         self._write_lines(build_fact_sales_star(staged, keep=("source_file",)), "fact_sales_star", run)
+        written["invoice_days"] = self.store.write(self._invoice_days(staged, new, loads), "invoice_days")
         replaced = applied.join(new, "source_file", "left_semi")
-        lost = self._lines("stg_sales", replaced)
-        lines = net_changes(staged, lost, STG_COLUMNS) if not replaced.isEmpty() else staged.select(*STG_COLUMNS, F.lit(1).cast("bigint").alias("n"))
-        lines = self.store.written(self.store.write(lines, "changes/lines"))
-        nothing = lines.limit(0)
-        fact = net_changes(lines, nothing, FACT_SALES_COLUMNS)
-        star = build_fact_sales_star(lines, keep=("n",))
-        changes = {"fact_sales": fact, "fact_sales_star": net_changes(star, star.limit(0), STAR_COLUMNS)}
+        if replaced.isEmpty():  # no line goes out, so each new one is a change
+            lines = staged.select(*STG_COLUMNS, F.lit(1).cast("bigint").alias("n"))
+            star = build_fact_sales_star(lines, keep=("n",))
+            changes = {"fact_sales": lines, "fact_sales_star": star}
+        else:
+            lines = net_changes(staged, self._lines("stg_sales", replaced), STG_COLUMNS)
+            lines = self.store.written(self.store.write(lines, "changes/lines"))
+            star = build_fact_sales_star(lines, keep=("n",))
+            fact = net_changes(lines, lines.limit(0), FACT_SALES_COLUMNS)
+            changes = {"fact_sales": fact, "fact_sales_star": net_changes(star, star.limit(0), STAR_COLUMNS)}
 
         # Keys: only their rows are computed again, from all lines that hold them.
         sales = valid_sales(star)
@@ -177,6 +189,13 @@ class IncrementalWarehouse:
         self.store.remove_uncommitted()
         return self.store.written(written["report"])
 
+    def _invoice_days(self, staged: DataFrame, new: DataFrame, loads: DataFrame) -> DataFrame:
+        """Totals per invoice and day of each file, with those of new loads in place of their files' earlier ones."""
+        if self.store.path("invoice_days") is None:  # also where earlier runs stored none
+            return build_invoice_days(self._lines("stg_sales", loads), keep=("source_file",))
+        kept = self.store.read("invoice_days").join(new, "source_file", "left_anti")
+        return kept.unionByName(build_invoice_days(staged, keep=("source_file",)))
+
     def _rebuild(self, name: str, keys: DataFrame, loads: DataFrame, written: dict[str, str]) -> tuple[str, DataFrame]:
         """Store a table with the rows of some keys computed again; returns it and its changed rows."""
         key = KEYS[name]
@@ -185,7 +204,9 @@ class IncrementalWarehouse:
         low, high = keys.agg(F.min(key), F.max(key)).first()
         models = SalesModels(self._empty.raw_current)
         source = "fact_sales_star" if name.startswith("kpi") else "stg_sales"
-        lines = self._lines(source, loads)
+        lines = self.store.written(written["invoice_days"]) if name in BY_INVOICE_DAY else self._lines(source, loads)
+        if name == "kpi_customer":
+            lines = star_invoice_days(lines)
         value = F.nullif(F.trim(key), F.lit("")) if name == "dim_products" else F.col(key)
         if low is None:
             lines = lines.limit(0)

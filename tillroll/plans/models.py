@@ -138,13 +138,14 @@ def valid_sales(star: DataFrame) -> DataFrame:
     return star.where((F.col("quantity") > 0) & not_cancelled)
 
 
-def build_invoice_days(stg: DataFrame) -> DataFrame:
+def build_invoice_days(stg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged lines added up per invoice, customer, country and day, with sold units apart from others.
 
     The customer, invoice and date dimensions and the KPIs per day and customer are the same
-    over these rows as over the lines, of which there are many more.
+    over these rows as over the lines, of which there are many more.  ``keep`` names further
+    columns whose values stay apart.
     """
-    days = stg.groupBy("invoice_no", "customer_id", "country", "invoice_day", (F.col("quantity") > 0).alias("is_sold"))
+    days = stg.groupBy("invoice_no", "customer_id", "country", "invoice_day", (F.col("quantity") > 0).alias("is_sold"), *keep)
     return days.agg(
         F.min("invoice_ts").alias("invoice_ts"),
         F.sum("quantity").alias("quantity"),
@@ -152,6 +153,12 @@ def build_invoice_days(stg: DataFrame) -> DataFrame:
     )
 
 
+def star_invoice_days(days: DataFrame) -> DataFrame:
+    """What ``build_invoice_days`` adds up from lines of the star fact, under that fact's column names."""
+    keyed = days.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
+    return keyed.withColumnRenamed("invoice_day", "sales_date")
+
+
 # ---------------------------------------------------------------- dimensions
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import quality
-from tillroll.plans.models import SalesModels, build_invoice_days, build_sales_star, stage_lines
+from tillroll.plans.models import SalesModels, build_invoice_days, build_sales_star, stage_lines, star_invoice_days
 from tillroll.plans.views import CURRENT_LINES, SALES_STAR, STG_SALES
 from tillroll.sources.landed import current_raw_lines
 from tillroll.storage import TableStore
@@ -247,8 +247,7 @@ class Warehouse:
         days = self.store.written(self.store.write(build_invoice_days(models.stg_sales), "staging/invoice_days"))
         totals = SalesModels(models.raw_current)
         totals.replace("stg_sales", days)
-        keyed = days.where("customer_id IS NOT NULL AND invoice_ts IS NOT NULL")
-        totals.replace("fact_sales_star", keyed.withColumnRenamed("invoice_day", "sales_date"))
+        totals.replace("fact_sales_star", star_invoice_days(days))
         for name in BY_INVOICE_DAY:
             models.replace(name, totals.model(name))
 

@@ -69,7 +69,7 @@ def _distinct_lines(lines: DataFrame, count: int) -> DataFrame:
     return blocks.repartition(tasks, "source_file", "sheet_name", "_block").distinct().drop("_block")
 
 
-def current_raw_lines(landed: DataFrame, columns: Iterable[str] = BUSINESS_COLUMNS) -> DataFrame:
+def current_raw_lines(landed: DataFrame, columns: Iterable[str] = BUSINESS_COLUMNS, latest: DataFrame | None = None) -> DataFrame:
     """Rows of each file's latest load, one per (source_file, sheet_name, row_no).
 
     Earlier loads of a reloaded file disappear; repeated writes collapse to
@@ -83,7 +83,8 @@ def current_raw_lines(landed: DataFrame, columns: Iterable[str] = BUSINESS_COLUM
     by key alone would need a sort-based aggregate to carry the text columns.
 
     Business columns not named in ``columns`` are NULL: every grouped column is
-    read and shuffled, so a caller names only those it uses.
+    read and shuffled, so a caller names only those it uses.  ``latest`` is what
+    ``latest_loads`` gives over ``landed``, from a caller that has it stored.
     """
     columns = set(columns)
     count = landed.count()
@@ -91,6 +92,6 @@ def current_raw_lines(landed: DataFrame, columns: Iterable[str] = BUSINESS_COLUM
         *LINEAGE_COLUMNS,
         *[c if c in columns else F.lit(None).cast(landed.schema[c].dataType).alias(c) for c in BUSINESS_COLUMNS],
     )
-    latest = latest_loads(landed)
+    latest = latest_loads(landed) if latest is None else latest
     kept = landed.join(F.broadcast(latest), ["source_file", "loaded_at"], "left_semi")
     return _distinct_lines(kept.select(*LANDED_COLUMNS), count)
