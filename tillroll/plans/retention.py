@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import hmac
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -27,15 +27,31 @@ PERSONAL_TEXTS = ("customer_name", "customer_city")
 REPORT = "table_name string, row_count bigint, rows_changed bigint, customers bigint"
 
 
-def customer_activity(sales: Iterable[DataFrame], named: DataFrame, before: dt.datetime) -> DataFrame:
-    """Each customer number and whether it has ``lapsed``: all its sales have a date before the given time.
+def customer_activity(tables: Mapping[str, DataFrame], before: dt.datetime) -> DataFrame:
+    """Each customer number, its rows in each table, and whether it has ``lapsed``: all its sales have a date before the given time.
 
-    Customers that only ``named`` knows have lapsed; negative numbers never do.
+    Customers without a row in the sales tables have lapsed; negative numbers never do.  Rows
+    without a customer are counted under NULL.
     """
-    old = F.coalesce(F.col("invoice_date") < moment(before), F.lit(False))
-    rows = [df.select("customer_id", old.alias("old")) for df in sales] + [named.select("customer_id", F.lit(True).alias("old"))]
-    known = reduce(DataFrame.unionByName, rows).where("customer_id IS NOT NULL")
-    return known.groupBy("customer_id").agg((F.bool_and("old") & (F.col("customer_id") >= 0)).alias("lapsed"))
+    sold_before = F.coalesce(F.col("invoice_date") < moment(before), F.lit(False))
+    rows = [
+        df.select("customer_id", (sold_before if name in SALES_TABLES else F.lit(True)).alias("old"), F.lit(name).alias("table_name"))
+        for name, df in tables.items()
+    ]
+    lapsed = F.coalesce(F.bool_and("old") & (F.col("customer_id") >= 0), F.lit(False))
+    counts = [F.count_if(F.col("table_name") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, rows).groupBy("customer_id").agg(lapsed.alias("lapsed"), *counts)
+
+
+def retention_report(activity: DataFrame, names: Iterable[str]) -> DataFrame:
+    """All rows of each table, those of lapsed customers, and how many such customers it names."""
+
+    def counts(name: str) -> Column:
+        rows, lapsed = F.col(name), F.col("lapsed")
+        return F.struct(F.coalesce(F.sum(rows), F.lit(0)), F.coalesce(F.sum(F.when(lapsed, rows)), F.lit(0)), F.count_if(lapsed & (rows > 0))).alias(name)
+
+    found = activity.agg(*[counts(name) for name in names]).first()
+    return activity.sparkSession.createDataFrame([(name, *found[name]) for name in names], REPORT)
 
 
 def with_new_numbers(activity: DataFrame) -> DataFrame:
@@ -55,18 +71,17 @@ def with_new_numbers(activity: DataFrame) -> DataFrame:
 
 
 def anonymise(table: DataFrame, lapsed: DataFrame) -> DataFrame:
-    """A table with new numbers for lapsed customers and without their names; ``_changed`` tells which rows.
+    """A table with new numbers for lapsed customers and without their names.
 
     Rows without a customer skip the join, where they would all meet in one task.
     """
     known = table.where("customer_id IS NOT NULL").join(lapsed, "customer_id", "left")
     changed = F.col("new_id").isNotNull()
     known = known.withColumns(
-        {"customer_id": F.coalesce("new_id", "customer_id"), "_changed": changed}
+        {"customer_id": F.coalesce("new_id", "customer_id")}
         | {name: F.when(~changed, F.col(name)) for name in PERSONAL_TEXTS if name in table.columns}
     )
-    columns = [*table.columns, "_changed"]
-    return known.select(*columns).unionByName(table.where("customer_id IS NULL").withColumn("_changed", F.lit(False)).select(*columns))
+    return known.select(*table.columns).unionByName(table.where("customer_id IS NULL"))
 
 
 def apply_retention(store: TableStore, before: dt.datetime) -> DataFrame:
@@ -76,14 +91,9 @@ def apply_retention(store: TableStore, before: dt.datetime) -> DataFrame:
     ``store`` wrote itself are removed; ``store.superseded()`` lists the ones of earlier runs.
     """
     tables = {name: store.read(name) for name in TABLES}
-    activity = store.written(store.write(customer_activity([tables[name] for name in SALES_TABLES], tables["country_history"], before), "activity"))
+    activity = store.written(store.write(customer_activity(tables, before), "activity"))
     lapsed = with_new_numbers(activity)
-    written, report = {}, []
-    for name, table in tables.items():
-        marked = anonymise(table, lapsed)
-        written[name] = store.write(marked.drop("_changed"), name)
-        counts = marked.agg(F.count(F.lit(1)), F.count_if("_changed"), F.count_distinct(F.when(F.col("_changed"), F.col("customer_id")))).first()
-        report.append((name, *counts))
-    store.commit(written)
+    report = retention_report(activity, TABLES)
+    store.commit({name: store.write(anonymise(table, lapsed), name) for name, table in tables.items()})
     store.remove_superseded()
-    return store.spark.createDataFrame(report, REPORT)
+    return report
